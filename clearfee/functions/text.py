@@ -84,7 +84,7 @@ def parse_strftime(c: Column, fmt: str) -> Column:
     width = len(pattern.replace("'", ""))
     return F.when(
         s.rlike("^[0-9]{%d}$" % width) if pattern.isalpha() else F.lit(True),
-        F.try_to_date(s, F.lit(pattern)),
+        F.try_to_date(s, pattern),
     )
 
 
@@ -93,7 +93,7 @@ def parse_mmdd(c: Column, file_date: Column) -> Column:
     s = strip(c)
     d = F.when(
         s.rlike(r"^[0-9]{4}$"),
-        F.try_to_date(F.concat(F.year(file_date).cast("string"), s), F.lit("yyyyMMdd")),
+        F.try_to_date(F.concat(F.year(file_date).cast("string"), s), "yyyyMMdd"),
     )
     return F.when(d > file_date, F.add_months(d, -12)).otherwise(d)
 
