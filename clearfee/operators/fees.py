@@ -57,6 +57,25 @@ def conversion_rate(source_ccy: Column, target_ccy: Column, rates: Column) -> Co
         F.try_element_at(rates, target_ccy)).cast(RATE_DECIMAL)
 
 
+def scheme_rates_on(rates: DataFrame, date) -> DataFrame:
+    """The scheme's rates of one day: r_from, r_to, r_value."""
+    return scheme_rates(rates).where(F.col("rate_date") == F.lit(date)).select(
+        F.col("currency_from").alias("r_from"), F.col("currency_to").alias("r_to"),
+        F.col("exchange_value").alias("r_value"))
+
+
+def unset_zero(term: Column) -> Column:
+    """A fee term with zero read as unset (null)."""
+    return F.when(term != 0, term)
+
+
+def converted_terms(fixed: Column, fmin: Column, fcap: Column,
+                    rate: Column) -> tuple[Column, Column, Column]:
+    """Fixed fee, minimum and cap in the source currency; unset (zero) terms
+    and every term without a rate are null."""
+    return tuple(unset_zero(t) * rate for t in (fixed, fmin, fcap))
+
+
 def fee_amount(amount: Column, variable: Column, fixed_source: Column,
                min_source: Column, cap_source: Column) -> Column:
     """The fee formula; unset (null) bounds do not apply."""
@@ -72,11 +91,8 @@ def price(tx: DataFrame, matched: str = "matched_rule") -> DataFrame:
     rate = conversion_rate(F.col("source_currency_code_alphabetic"),
                            F.coalesce(m["fee_currency"], F.lit("")), F.col("rates"))
 
-    def unset_zero(term: str) -> Column:
-        return F.when(m[term] != 0, m[term])
-
-    fixed, fmin, fcap = unset_zero("fee_fixed"), unset_zero("fee_min"), unset_zero("fee_cap")
-    fixed_s, min_s, cap_s = fixed * rate, fmin * rate, fcap * rate
+    fixed, fmin, fcap = (unset_zero(m[t]) for t in ("fee_fixed", "fee_min", "fee_cap"))
+    fixed_s, min_s, cap_s = converted_terms(m["fee_fixed"], m["fee_min"], m["fee_cap"], rate)
     return tx.withColumns({
         "interchange_region_country_code": F.coalesce(m["region_country_code"], F.lit("")),
         "interchange_rule_id": F.coalesce(m["rule_id"], F.lit(-1)).cast("int"),

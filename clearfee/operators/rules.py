@@ -183,60 +183,122 @@ def unbound_criteria(rules: DataFrame, family: str, columns: list[str]) -> DataF
 
 # ---------------------------------------------------------------- rule sets
 
-def _parsed_name(criterion: str) -> str:
-    return f"c_{criterion}"
+def _rule_key(df: DataFrame) -> Column:
+    """Content hash of a rule row: equal rows (exact repeats) share it."""
+    return F.sha2(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])), 256)
 
 
-def rule_sets(rules: DataFrame, family: str) -> DataFrame:
-    """One row per rule code: ``rules``, the code's rule rows as structs with
-    parsed criteria, in priority order (rule id, then the latest version)."""
+def rule_criteria(rules: DataFrame, family: str) -> DataFrame:
+    """Parsed non-wildcard criteria of each rule row for a family:
+    rule_key, crits (array of idx, kind, parsed list / numeric / amount).
+
+    ``idx`` is the criterion's position in the family's bindings, which is
+    also its position in the transaction's value array.
+    """
     bound = bindings(family)
-    parsed = distinct_rules(rules).select(
-        *RULE_COLUMNS,
-        *[C.parse_cell(F.col(crit).cast("string"), C.criterion_kind(crit)).alias(_parsed_name(crit))
-          for crit, _ in bound],
-    )
+    stack = ", ".join(f"{i}, '{crit}', cast(`{crit}` as string)" for i, (crit, _) in enumerate(bound))
+    long = rules.select(_rule_key(rules).alias("rule_key"), *[F.col(c) for c, _ in bound]) \
+        .selectExpr("rule_key", f"stack({len(bound)}, {stack}) as (idx, criterion, raw)")
+    kind = F.lit("list")
+    for c in C.NUMERIC_CRITERIA:
+        kind = F.when(F.col("criterion") == c, F.lit("numeric")).otherwise(kind)
+    for c in C.AMOUNT_CRITERIA:
+        kind = F.when(F.col("criterion") == c, F.lit("amount")).otherwise(kind)
+    cells = long.select("rule_key", "idx", kind.alias("kind"),
+                        C.normalize_cell(F.col("raw")).alias("cell")).where(F.col("cell").isNotNull())
+    parsed = cells.select("rule_key", F.struct(
+        F.col("idx").cast("int").alias("idx"), "kind",
+        F.when(F.col("kind") == "list", C.parse_list(F.col("cell"))).alias("l"),
+        F.when(F.col("kind") == "numeric", C.parse_numeric(F.col("cell"))).alias("n"),
+        F.when(F.col("kind") == "amount", C.parse_amount(F.col("cell"))).alias("a"),
+    ).alias("crit"))
+    return parsed.groupBy("rule_key").agg(F.collect_list("crit").alias("crits"))
+
+
+def rule_sets(rules: DataFrame, family: str) -> DataFrame:
+    """One row per rule code: ``rules``, the code's distinct rule rows in
+    priority order (rule id, then the latest version), each with ``ord`` (its
+    1-based position), validity, fee terms and its parsed criteria."""
+    distinct = distinct_rules(rules)
+    keyed = distinct.select(_rule_key(distinct).alias("rule_key"), *RULE_COLUMNS)
+    crits = rule_criteria(distinct, family)
+    empty = F.array().cast(f"array<{CRIT_TYPE}>")
+    with_crits = keyed.join(crits, "rule_key", "left").withColumn(
+        "crits", F.coalesce(F.col("crits"), empty))
     order = Window.partitionBy("region_country_code").orderBy(
         F.col("rule_id").asc_nulls_last(), F.col("valid_from").desc_nulls_last(),
-        F.col("valid_until").desc_nulls_first(), F.col("fee_descriptor"), F.col("fee_currency"))
-    ranked = parsed.withColumn("ord", F.row_number().over(order))
-    fields = ["ord", *RULE_COLUMNS, *[_parsed_name(c) for c, _ in bound]]
+        F.col("valid_until").desc_nulls_first(), F.col("rule_key"))
+    ranked = with_crits.withColumn("ord", F.row_number().over(order))
     return ranked.groupBy("region_country_code").agg(
-        F.sort_array(F.collect_list(F.struct(*fields))).alias("rules"))
+        F.sort_array(F.collect_list(F.struct("ord", *RULE_COLUMNS, "crits"))).alias("rules"))
+
+
+CRIT_TYPE = (f"struct<idx:int,kind:string,l:{C.LIST_TYPE},n:{C.NUMERIC_TYPE},"
+             f"a:{C.AMOUNT_TYPE}>")
 
 
-def prepare_values(tx: DataFrame, family: str) -> DataFrame:
-    """Add each evaluated criterion's normalised transaction value."""
-    cols = {}
+def value_array(tx: DataFrame, family: str) -> Column:
+    """Each bound criterion's transaction value, in binding order: v (list
+    text), iv (its canonical integer) and x (numeric value)."""
+    items = []
     for crit, column in bindings(family):
         kind = C.criterion_kind(crit)
         value = col(column) if column in tx.columns else F.lit(None).cast("string")
-        if kind == "list":
+        if kind == "numeric":
+            items.append(F.struct(F.lit(None).cast("string").alias("v"),
+                                  F.lit(None).cast("long").alias("iv"),
+                                  value.cast("double").alias("x")))
+        elif kind == "list":
             text = C.list_value(value, column in C.SPACE_PRESERVING_COLUMNS)
-            cols[f"v_{crit}"] = text
-            cols[f"iv_{crit}"] = C.integer_of(text)
-        elif kind == "numeric":
-            cols[f"x_{crit}"] = value.cast("double")
-    return tx.withColumns(cols)
-
-
-def rule_predicate(r: Column, family: str, date: Column, amount: Column,
-                   source_ccy: Column, rates: Column) -> Column:
-    """True when rule struct ``r`` is in force on ``date`` and all of its
-    criteria hold for the current transaction."""
-    tests = [r["valid_from"].isNotNull() & (r["valid_from"] <= date)
-             & (r["valid_until"].isNull() | (r["valid_until"] >= date))]
-    for crit, _ in bindings(family):
-        p = r[_parsed_name(crit)]
-        kind = C.criterion_kind(crit)
-        if kind == "list":
-            test = C.list_test(p, F.col(f"v_{crit}"), F.col(f"iv_{crit}"))
-        elif kind == "numeric":
-            test = C.numeric_test(p, F.col(f"x_{crit}"))
+            items.append(F.struct(text.alias("v"), C.integer_of(text).alias("iv"),
+                                  F.lit(None).cast("double").alias("x")))
         else:
-            test = C.amount_test(p, amount, source_ccy, rates)
-        tests.append(p.isNull() | test)
-    return reduce(lambda a, b: a & b, tests)
+            items.append(F.struct(F.lit(None).cast("string").alias("v"),
+                                  F.lit(None).cast("long").alias("iv"),
+                                  F.lit(None).cast("double").alias("x")))
+    return F.array(*items)
+
+
+def _compare_sql(op: str, x: str, a: str, b: str) -> str:
+    return (f"CASE WHEN {x} IS NULL THEN coalesce({op} = '!=', false) ELSE coalesce("
+            f"CASE {op} WHEN '<' THEN {x} < {a} WHEN '<=' THEN {x} <= {a} "
+            f"WHEN '>' THEN {x} > {a} WHEN '>=' THEN {x} >= {a} WHEN '==' THEN {x} = {a} "
+            f"WHEN '!=' THEN {x} != {a} WHEN 'between' THEN {x} BETWEEN {a} AND {b} END, false) END")
+
+
+def _in_ranges_sql(ranges: str, iv: str) -> str:
+    return f"coalesce(exists({ranges}, g -> {iv} BETWEEN g.lo AND g.hi), false)"
+
+
+# Test of one parsed criterion ``c`` against the transaction's value array
+# ``vals``, source amount, source currency and the day's rate map.
+CRITERION_TEST_SQL = (
+    "CASE c.kind WHEN 'list' THEN "
+    "(size(c.l.inc) + size(c.l.inc_rng) = 0 "
+    " OR coalesce(array_contains(c.l.inc, vals[c.idx].v), false) "
+    f" OR {_in_ranges_sql('c.l.inc_rng', 'vals[c.idx].iv')}) "
+    "AND NOT (coalesce(array_contains(c.l.exc, vals[c.idx].v), false) "
+    f" OR {_in_ranges_sql('c.l.exc_rng', 'vals[c.idx].iv')}) "
+    "WHEN 'numeric' THEN coalesce(c.n.ok, false) AND "
+    + _compare_sql("c.n.op", "vals[c.idx].x", "c.n.a", "c.n.b")
+    + " ELSE coalesce(c.a.ok, false) AND "
+    + _compare_sql(
+        "c.a.op",
+        "CAST(source_amount * CASE WHEN source_currency_code_alphabetic = c.a.ccy "
+        "THEN CAST(1 AS DECIMAL(18,9)) ELSE try_element_at(rates, c.a.ccy) END AS DOUBLE)",
+        "c.a.a", "c.a.b")
+    + " END"
+)
+
+# Position (1-based) of the first rule in force on the file date whose
+# criteria all hold, 0 when none does; later rules are skipped once one
+# matched.
+FIRST_MATCH_SQL = (
+    "aggregate(rules, 0, (acc, r) -> CASE WHEN acc > 0 THEN acc "
+    "WHEN r.valid_from IS NOT NULL AND r.valid_from <= file_processing_date "
+    "AND (r.valid_until IS NULL OR r.valid_until >= file_processing_date) "
+    f"AND forall(r.crits, c -> {CRITERION_TEST_SQL}) THEN r.ord ELSE 0 END)"
+)
 
 
 def assign_fee_rule(tx: DataFrame, sets: DataFrame, family: str, rule_bound: int) -> DataFrame:
@@ -245,16 +307,16 @@ def assign_fee_rule(tx: DataFrame, sets: DataFrame, family: str, rule_bound: int
 
     ``tx`` needs jurisdiction_assigned, file_processing_date, source_amount,
     source_currency_code_alphabetic, ``rates`` (target currency -> rate from
-    the source currency on the file date) and the bound columns.
+    the source currency on the file date) and the bound columns.  The rule
+    sets are joined by code (broadcast when their proven size allows), so
+    transactions are not shuffled and no (transaction, rule) pairs are
+    produced: each row walks its own code's rules in priority order.
     """
-    prepared = prepare_values(tx, family)
+    prepared = tx.withColumn("vals", value_array(tx, family))
     side = broadcast_if_bounded(
         sets.withColumnRenamed("region_country_code", "set_code"), rule_bound)
     joined = prepared.join(side, F.col("jurisdiction_assigned") == F.col("set_code"), "left")
-    date, amount = F.col("file_processing_date"), F.col("source_amount")
-    ccy, rates = F.col("source_currency_code_alphabetic"), F.col("rates")
-    first = F.try_element_at(
-        F.filter(F.col("rules"), lambda r: rule_predicate(r, family, date, amount, ccy, rates)),
-        F.lit(1))
-    value_cols = [c for c in prepared.columns if c not in tx.columns]
-    return joined.withColumn("matched_rule", first).drop("set_code", "rules", *value_cols)
+    first = F.expr(FIRST_MATCH_SQL)
+    return joined.withColumn("first_ord", first).withColumn(
+        "matched_rule", F.expr("CASE WHEN first_ord > 0 THEN rules[first_ord - 1] END")
+    ).drop("set_code", "rules", "vals", "first_ord")

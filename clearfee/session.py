@@ -33,8 +33,12 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
-                  app_name: str = "clearfee") -> SparkSession:
-    """Create (or reuse) a single-machine session with the UI switched off."""
+                  app_name: str = "clearfee", checkpoint_dir: str | None = None) -> SparkSession:
+    """Create (or reuse) a single-machine session with the UI switched off.
+
+    ``checkpoint_dir`` becomes ``spark.checkpoint.dir``, the folder that
+    checkpoints and the tables jobs write go to.
+    """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
@@ -44,6 +48,8 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
         .config("spark.driver.memory", os.environ.get("CLEARFEE_DRIVER_MEMORY", "8g"))
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     for key, value in JOB_SETTINGS.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -57,3 +63,34 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     if value:
         return value
     return spark.sparkContext.getCheckpointDir()
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Point ``DataFrame.checkpoint`` at the cluster's shared checkpoint folder.
+
+    The folder comes from ``spark.checkpoint.dir``.  Only a single-machine
+    session without that setting gets a fresh private folder of its own; a
+    cluster session without it is an error, since a machine-local folder
+    does not survive the loss of an executor.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job")
+        import tempfile
+        root = tempfile.mkdtemp(prefix="clearfee-checkpoint-")
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir()
+
+
+def shared_folder(spark: SparkSession, name: str) -> str:
+    """A folder under the shared checkpoint root for tables a job writes."""
+    base = spark.conf.get("spark.clearfee.lake.dir", None)
+    if base:
+        return f"{base.rstrip('/')}/{name}"
+    root = spark.conf.get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)
+    return f"{root.rstrip('/')}/clearfee/{name}"
