@@ -99,41 +99,49 @@ def decode_landing_lines(landing: DataFrame, file_bound: int | None = None) -> D
 FINGERPRINT_SCHEMA = "file_id string, content_md5 string, line_count bigint, byte_count bigint"
 
 
-def _md5_of_sorted_files(batches):
-    """Stream MD5 over rows sorted by (file_id, line_no), one file at a time.
-
-    Holds one hasher at a time, so memory stays bounded however large a file
-    is; each file's state carries across Arrow batches of the partition.
-    """
-    import hashlib
-
-    import numpy as np
-    import pandas as pd
-
-    current, hasher, lines, nbytes = None, None, 0, 0
-    for pdf in batches:
-        out = []
-        if pdf.empty:
-            continue
-        ids = pdf["file_id"].to_numpy()
-        cuts = (np.flatnonzero(ids[1:] != ids[:-1]) + 1).tolist()
-        starts = [0] + cuts + [len(ids)]
-        for a, b in zip(starts[:-1], starts[1:]):
-            fid = ids[a]
-            if fid != current:
-                if current is not None:
-                    out.append((current, hasher.hexdigest().upper(), lines, nbytes))
-                current, hasher, lines, nbytes = fid, hashlib.md5(), 0, 0
-            chunk = pdf["line"].iloc[a:b]
-            payload = b"\n".join(bytes(x) for x in chunk) + b"\n"
-            hasher.update(payload)
-            lines += b - a
-            nbytes += len(payload)
-        if out:
-            yield pd.DataFrame(out, columns=["file_id", "content_md5", "line_count", "byte_count"])
-    if current is not None:
-        yield pd.DataFrame([(current, hasher.hexdigest().upper(), lines, nbytes)],
-                           columns=["file_id", "content_md5", "line_count", "byte_count"])
+def _md5_streamer():
+    """The per-partition MD5 function, built as a closure so that it is
+    shipped to the Python workers by value."""
+
+    def md5_of_sorted_files(batches):
+        """Stream MD5 over rows sorted by (file_id, line_no), one file at a time.
+
+        Holds one hasher at a time, so memory stays bounded however large a
+        file is; each file's state carries across Arrow batches of the
+        partition.
+        """
+        import hashlib
+
+        import numpy as np
+        import pandas as pd
+
+        columns = ["file_id", "content_md5", "line_count", "byte_count"]
+        current, hasher, lines, nbytes = None, None, 0, 0
+        for pdf in batches:
+            out = []
+            if pdf.empty:
+                continue
+            ids = pdf["file_id"].to_numpy()
+            cuts = (np.flatnonzero(ids[1:] != ids[:-1]) + 1).tolist()
+            starts = [0] + cuts + [len(ids)]
+            for a, b in zip(starts[:-1], starts[1:]):
+                fid = ids[a]
+                if fid != current:
+                    if current is not None:
+                        out.append((current, hasher.hexdigest().upper(), lines, nbytes))
+                    current, hasher, lines, nbytes = fid, hashlib.md5(), 0, 0
+                chunk = pdf["line"].iloc[a:b]
+                payload = b"\n".join(bytes(x) for x in chunk) + b"\n"
+                hasher.update(payload)
+                lines += b - a
+                nbytes += len(payload)
+            if out:
+                yield pd.DataFrame(out, columns=columns)
+        if current is not None:
+            yield pd.DataFrame([(current, hasher.hexdigest().upper(), lines, nbytes)],
+                               columns=columns)
+
+    return md5_of_sorted_files
 
 
 def fingerprint_landing_files(landing: DataFrame) -> DataFrame:
@@ -151,6 +159,6 @@ def fingerprint_landing_files(landing: DataFrame) -> DataFrame:
         .dropDuplicates(["file_id", "line_no"])
         .sortWithinPartitions("file_id", "line_no")
     )
-    return rows.mapInPandas(_md5_of_sorted_files, FINGERPRINT_SCHEMA).withColumn(
+    return rows.mapInPandas(_md5_streamer(), FINGERPRINT_SCHEMA).withColumn(
         "matches_id", F.col("content_md5") == F.col("file_id")
     )
