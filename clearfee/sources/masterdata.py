@@ -189,15 +189,16 @@ def client_bin_table(client: DataFrame) -> DataFrame:
     """
     parts = []
     for column, kind in BIN_LISTS:
-        token = strip(F.col("token"))
+        token = F.col("token")
         if kind == "acquiring":
             token = F.when(F.length(token) < 6, F.lpad(token, 6, "0")).otherwise(token)
         parts.append(
-            client.select("client_id", F.explode(F.split(F.col(column), ",")).alias("token"))
+            client.select("client_id", F.explode(F.split(F.col(column), ",")).alias("raw"))
+            .select("client_id", strip(F.col("raw")).alias("token"))
+            .where(F.col("token") != "")
             .select("client_id", F.lit(kind).alias("bin_kind"), token.alias("bin"))
         )
-    out = reduce(DataFrame.unionByName, parts)
-    return out.where(F.col("bin") != "").distinct()
+    return reduce(DataFrame.unionByName, parts).distinct()
 
 
 def client_bin_arrays(client: DataFrame) -> DataFrame:
