@@ -76,7 +76,11 @@ def field_text(f: Field) -> Column:
     seg = F.col(f"seg_{f.tcsn}")
     value = _slice(seg, f.position, f.length)
     if f.marker:
-        present = _slice(seg, int(f.marker_pos), int(f.marker_len)) == F.lit(f.marker)
+        if f.marker_pos is None:
+            return F.lit("")
+        # A marker without a length occupies its own number of characters.
+        marker_len = int(f.marker_len) if f.marker_len is not None else len(f.marker)
+        present = _slice(seg, int(f.marker_pos), marker_len) == F.lit(f.marker)
         return F.when(present, value).otherwise(F.lit(""))
     return value
 

@@ -136,7 +136,8 @@ field_raw AS (
     CASE
       WHEN family = 'sms' THEN substr(seg, position, length)
       WHEN coalesce(secondary_identifier, '') <> ''
-        AND substr(seg, secondary_identifier_pos, secondary_identifier_len)
+        AND substr(seg, secondary_identifier_pos,
+                   coalesce(secondary_identifier_len, length(secondary_identifier)))
             IS DISTINCT FROM secondary_identifier THEN ''
       ELSE substr(seg, position, length) END AS raw,
     g.fd, g.file_type
