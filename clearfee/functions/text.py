@@ -68,9 +68,11 @@ def _from_yy(yy: Column) -> Column:
 
 
 def _day_of_year(year: Column, ddd: Column) -> Column:
-    """1 January of ``year`` plus ``ddd - 1`` days, for ``ddd`` in 1-366."""
-    start = F.make_date(year, F.lit(1), F.lit(1))
-    return F.when(ddd.between(1, 366), F.date_add(start, (ddd - 1).cast("int")))
+    """1 January of ``year`` plus ``ddd - 1`` days, for ``ddd`` in 1-366 and
+    years 1-9999."""
+    ok = ddd.between(1, 366) & year.between(1, 9999)
+    start = F.make_date(F.when(ok, year), F.lit(1), F.lit(1))
+    return F.when(ok, F.date_add(start, (ddd - 1).cast("int")))
 
 
 def parse_strftime(c: Column, fmt: str) -> Column:

@@ -50,7 +50,8 @@ def resolve_account_ranges(ranges: DataFrame, dates: DataFrame, date_bound: int)
     act = active_ranges(ranges, dates, date_bound)
     by_high = Window.partitionBy("file_processing_date", "table_key").orderBy(
         F.col("effective_date").desc(), F.col("low_key_for_range").asc(),
-        F.col("valid_until").desc_nulls_first(), *[F.col(a).asc_nulls_first() for a in RANGE_ATTRIBUTES])
+        F.col("valid_until").desc_nulls_first(),
+        *[F.col(a).asc_nulls_first() for a in RANGE_ATTRIBUTES if a in act.columns])
     by_low = Window.partitionBy("file_processing_date", "low_key_for_range").orderBy("table_key")
     dedup = (
         act.withColumn("rn", F.row_number().over(by_high)).where("rn = 1").drop("rn")
