@@ -49,17 +49,27 @@ def clean_integer(c: Column) -> Column:
     return F.when(s.rlike(r"^[+-]?[0-9]{1,18}$"), s.cast("long"))
 
 
-def clean_zoned_decimal(c: Column, scale: int) -> Column:
+# Overpunch characters that mark a negative zoned decimal.
+NEGATIVE_ZONES = "}JKLMNOPQR"
+
+
+def clean_zoned_decimal(c: Column, scale: int, signed: bool = False) -> Column:
     """Zoned decimal with ``scale`` implied decimals as ``decimal(18, scale)``.
 
     Overpunch characters become digits wherever they occur; the remaining text
-    must be all digits, else the value is null.
+    must be all digits, else the value is null.  By default the sign the
+    overpunch carries is not applied (every value is positive); with
+    ``signed`` a ``}`` or ``J``-``R`` makes the value negative.
     """
     if scale is None or scale <= 0:
         raise ValueError("a zoned decimal field needs a positive scale")
     digits = strip(F.translate(c, ZONED_CHARS, ZONED_DIGITS))
     whole = F.when(digits.rlike(r"^[0-9]{1,18}$"), digits.cast("decimal(18,0)"))
-    return (whole / F.lit(10 ** scale)).cast(f"decimal(18,{scale})")
+    value = (whole / F.lit(10 ** scale)).cast(f"decimal(18,{scale})")
+    if signed:
+        negative = c.rlike("[" + NEGATIVE_ZONES + "]")
+        value = F.when(negative, -value).otherwise(value)
+    return value
 
 
 def _from_yy(yy: Column) -> Column:
@@ -138,14 +148,16 @@ def parse_layout_date(c: Column, fmt: str, file_date: Column) -> Column:
 
 
 def type_field(c: Column, column_type: str, file_date: Column,
-               date_format: str | None = None, scale: int | None = None) -> Column:
-    """Type one extracted field by its layout ``column_type``."""
+               date_format: str | None = None, scale: int | None = None,
+               signed: bool = False) -> Column:
+    """Type one extracted field by its layout ``column_type``; ``signed``
+    applies the overpunch sign of zoned decimals."""
     if column_type == "str":
         return clean_string(c)
     if column_type == "int":
         return clean_integer(c)
     if column_type == "float":
-        return clean_zoned_decimal(c, scale)
+        return clean_zoned_decimal(c, scale, signed)
     if column_type == "date":
         return parse_layout_date(c, date_format, file_date)
     raise ValueError(f"unsupported column type {column_type!r}")

@@ -102,20 +102,22 @@ def extract_settlement_fields(records: DataFrame, layouts: dict[str, list[Field]
     return records.select("client_id", "file_id", "record", "vss_type", *cols)
 
 
-def typed_value(f: Field, raw: Column, file_date: Column) -> Column:
-    return T.type_field(raw, f.column_type, file_date, f.date_format, f.scale)
+def typed_value(f: Field, raw: Column, file_date: Column, signed: bool = False) -> Column:
+    return T.type_field(raw, f.column_type, file_date, f.date_format, f.scale, signed)
 
 
 def clean_fields(extracted: DataFrame, fields: list[Field], file_date: Column,
-                 keep: tuple[str, ...] = ()) -> DataFrame:
+                 keep: tuple[str, ...] = (), signed: bool = False) -> DataFrame:
     """Type every extracted field by its layout type.
 
     ``file_date`` resolves partial dates; ``keep`` names extra columns of
-    ``extracted`` to carry along (such as the file context).
+    ``extracted`` to carry along (such as the file context); ``signed``
+    applies the overpunch sign of zoned decimals.
     """
     return extracted.select(
         "client_id", "file_id", "record", *keep,
-        *[typed_value(f, col(f.column_name), file_date).alias(f.column_name) for f in fields],
+        *[typed_value(f, col(f.column_name), file_date, signed).alias(f.column_name)
+          for f in fields],
     )
 
 

@@ -237,9 +237,14 @@ CRIT_TYPE = (f"struct<idx:int,kind:string,l:{C.LIST_TYPE},n:{C.NUMERIC_TYPE},"
              f"a:{C.AMOUNT_TYPE}>")
 
 
-def value_array(tx: DataFrame, family: str) -> Column:
+def value_array(tx: DataFrame, family: str, ignore_case: bool = False) -> Column:
     """Each bound criterion's transaction value, in binding order: v (list
-    text), iv (its canonical integer) and x (numeric value)."""
+    text), iv (its canonical integer) and x (numeric value).
+
+    Rule cells are upper-cased, values are not, so by default a lower-case
+    value (such as ``Acquiring``) never equals a token; ``ignore_case``
+    upper-cases list values too.
+    """
     items = []
     for crit, column in bindings(family):
         kind = C.criterion_kind(crit)
@@ -250,6 +255,8 @@ def value_array(tx: DataFrame, family: str) -> Column:
                                   value.cast("double").alias("x")))
         elif kind == "list":
             text = C.list_value(value, column in C.SPACE_PRESERVING_COLUMNS)
+            if ignore_case:
+                text = F.upper(text)
             items.append(F.struct(text.alias("v"), C.integer_of(text).alias("iv"),
                                   F.lit(None).cast("double").alias("x")))
         else:
@@ -301,7 +308,8 @@ FIRST_MATCH_SQL = (
 )
 
 
-def assign_fee_rule(tx: DataFrame, sets: DataFrame, family: str, rule_bound: int) -> DataFrame:
+def assign_fee_rule(tx: DataFrame, sets: DataFrame, family: str, rule_bound: int,
+                    ignore_case: bool = False) -> DataFrame:
     """Add ``matched_rule``: the first rule of the transaction's code whose
     validity and criteria hold, or null.
 
@@ -312,7 +320,7 @@ def assign_fee_rule(tx: DataFrame, sets: DataFrame, family: str, rule_bound: int
     transactions are not shuffled and no (transaction, rule) pairs are
     produced: each row walks its own code's rules in priority order.
     """
-    prepared = tx.withColumn("vals", value_array(tx, family))
+    prepared = tx.withColumn("vals", value_array(tx, family, ignore_case))
     side = broadcast_if_bounded(
         sets.withColumnRenamed("region_country_code", "set_code"), rule_bound)
     joined = prepared.join(side, F.col("jurisdiction_assigned") == F.col("set_code"), "left")

@@ -33,9 +33,15 @@ FILE_CONTEXT = ("brand_id", "file_type", "file_processing_date")
 class Landing:
     """The tables of one landing area and the stages built from them."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, signed_amounts: bool = False,
+                 ignore_case: bool = False):
+        """``signed_amounts`` applies the overpunch sign of zoned decimals;
+        ``ignore_case`` matches list criteria regardless of the value's case.
+        Both default to the behaviour of the original pipeline."""
         self.spark = configure(spark)
         self.root = root
+        self.signed_amounts = signed_amounts
+        self.ignore_case = ignore_case
         self._tables: dict[str, DataFrame] = {}
 
     # ------------------------------------------------------------ tables
@@ -138,7 +144,8 @@ class Landing:
             extracted = self.draft_extracted if family == "draft" else self.sms_extracted
             with_ctx = self.with_file_context(extracted)
             self.__dict__[key] = LAYOUT.clean_fields(
-                with_ctx, self.layout(family), F.col("file_processing_date"), keep=FILE_CONTEXT)
+                with_ctx, self.layout(family), F.col("file_processing_date"), keep=FILE_CONTEXT,
+                signed=self.signed_amounts)
         return self.__dict__[key]
 
     def rejected_values(self, family: str) -> DataFrame:
@@ -204,6 +211,6 @@ class Landing:
             calc = self.calculated(family)
             with_rates = FEES.attach_rates(calc, self.rate_maps, self.rate_rows)
             matched = RULES.assign_fee_rule(with_rates, self.rule_sets(family), family,
-                                            self.rule_rows)
+                                            self.rule_rows, self.ignore_case)
             self.__dict__[key] = FEES.price(matched).drop("rates")
         return self.__dict__[key]

@@ -258,6 +258,14 @@ def _matches(where: dict[str, object]) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
+def select_rows(df: DataFrame, fields: list[str] | None = None,
+                where: dict[str, object] | None = None) -> DataFrame:
+    """Rows matching all ``where`` equalities, projected to ``fields``; the
+    filters reach the Parquet scan."""
+    out = df.where(_matches(where)) if where else df
+    return out.select(*fields) if fields else out
+
+
 def update_rows(df: DataFrame, values: dict[str, object], where: dict[str, object]) -> DataFrame:
     """New snapshot with ``values`` set on rows matching all ``where`` equalities."""
     hit = _matches(where)

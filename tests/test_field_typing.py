@@ -66,3 +66,9 @@ def test_first_non_blank_treats_one_space_as_blank(spark):
     df = spark.createDataFrame([(" ", "B", "C"), (" ", " ", None)], "a string, b string, c string")
     got = [r[0] for r in df.select(T.first_non_blank(F.col("a"), F.col("b"), F.col("c"))).collect()]
     assert got == ["B", None]
+
+
+def test_signed_zoned_decimals_apply_the_overpunch_sign(spark):
+    got = _apply(spark, ["0001234{", "0001234}", "0001234J"],
+                 lambda c, fd: T.clean_zoned_decimal(c, 2, signed=True))
+    assert got == [Decimal("123.40"), Decimal("-123.40"), Decimal("-123.41")]

@@ -153,3 +153,13 @@ def test_rule_matching_plan_has_no_python_and_no_nested_loop(spark):
         .executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_case_of_list_values_matters_unless_ignored(spark):
+    rules = [rule(1, pos_entry_mode="ab")]
+    sets = RULES.rule_sets(spark.createDataFrame(rules, RULE_SCHEMA), "draft")
+    df = spark.createDataFrame([tx(1, pos="ab")], TX_SCHEMA)
+    exact = RULES.assign_fee_rule(df, sets, "draft", 10).collect()[0]["matched_rule"]
+    loose = RULES.assign_fee_rule(df, sets, "draft", 10, ignore_case=True).collect()[0]
+    assert exact is None
+    assert loose["matched_rule"]["rule_id"] == 1
