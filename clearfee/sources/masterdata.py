@@ -1,9 +1,10 @@
 """Master-data loads, checks and snapshot edits.
 
 Each load normalises a raw extract into the table the pricing jobs read and
-writes it with the write mode the table needs (full refresh or append).  The
-tables are written as Parquet datasets, which do not support in-place UPDATE or
-DELETE, so edits produce a new snapshot that replaces the old one.
+writes it the way the table needs: a full refresh is a new snapshot of a
+snapshot table (readers take the newest, nothing is deleted), rates are
+appended.  Parquet datasets do not support in-place UPDATE or DELETE, so edits
+also produce a new snapshot.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clearfee.functions.text import strip
+from clearfee.sources import snapshots
 
 # Values the account-range extract uses for a missing cell.  `NA` and a single
 # space are real values and stay.
@@ -58,9 +60,9 @@ def load_account_ranges(raw: DataFrame) -> DataFrame:
     return raw.select(*cols)
 
 
-def write_account_ranges(ranges: DataFrame, path: str) -> None:
-    """Full refresh of the range table."""
-    ranges.write.mode("overwrite").parquet(path)
+def write_account_ranges(ranges: DataFrame, path: str) -> str:
+    """Full refresh of the range table: a new snapshot; returns its id."""
+    return snapshots.write_snapshot(ranges, path)
 
 
 def range_version_history(ranges: DataFrame) -> DataFrame:
@@ -136,13 +138,14 @@ def validate_fee_rules(raw: DataFrame) -> DataFrame:
 
 
 def replace_fee_rules(raw: DataFrame, path: str) -> DataFrame:
-    """Validate the sheet, then replace the rule table; refuse on violations."""
+    """Validate the sheet, then replace the rule table (a new snapshot at
+    ``path``); refuse on violations, leaving the table unchanged."""
     violations = validate_fee_rules(raw).collect()
     if violations:
         detail = ", ".join(f"{r['column_name']}={r['null_rows']}" for r in violations)
         raise LoadRefused(f"fee rule sheet has null required fields: {detail}")
     rules = load_fee_rules(raw)
-    rules.write.mode("overwrite").parquet(path)
+    snapshots.write_snapshot(rules, path)
     return rules
 
 
@@ -166,12 +169,13 @@ def transaction_type_problems(types: DataFrame) -> DataFrame:
 
 
 def replace_transaction_types(types: DataFrame, path: str) -> DataFrame:
-    """Overwrite the type dimension after checking ids 0-255 occur once each."""
+    """Replace the type dimension (a new snapshot at ``path``) after checking
+    that ids 0-255 occur once each."""
     problems = transaction_type_problems(types).limit(20).collect()
     if problems:
         detail = ", ".join(f"{r[0]}x{r[1]}" for r in problems)
         raise LoadRefused(f"transaction types missing or repeated: {detail}")
-    types.write.mode("overwrite").parquet(path)
+    snapshots.write_snapshot(types, path)
     return transaction_class_counts(types)
 
 
@@ -285,6 +289,6 @@ def append_rows(df: DataFrame, rows: DataFrame) -> DataFrame:
     return df.unionByName(rows, allowMissingColumns=True)
 
 
-def write_snapshot(df: DataFrame, path: str) -> None:
-    """Replace a master table with a new snapshot."""
-    df.write.mode("overwrite").parquet(path)
+def write_snapshot(df: DataFrame, path: str) -> str:
+    """Replace a master table's content with a new snapshot; returns its id."""
+    return snapshots.write_snapshot(df, path)

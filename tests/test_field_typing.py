@@ -57,6 +57,7 @@ def test_strftime_dates(spark):
 
 
 def test_card_key_reads_masked_digits_as_zero(spark):
+    # Card numbers made up for the test.
     got = _apply(spark, ["4000**1234567890", "ABCDEFGHIJ", "12345", " "],
                  lambda c, fd: T.card_key(c))
     assert got == [400000123, None, 12345, None]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from clearfee.plans import ingest, lake, settlement
 from clearfee.sources import masterdata as MD
+from clearfee.sources import snapshots
 
 from conftest import data_dir
 
@@ -38,13 +39,18 @@ def test_registration_appends_once(spark, scratch):
 
 def test_status_merge_leaves_one_row_per_file(spark, scratch):
     landing = spark.read.parquet(f"{SMALL}/landing_line.parquet")
-    control = _copy(spark, "file_control", f"{scratch}/file_control")
+    control = spark.read.parquet(f"{SMALL}/file_control.parquet")
     expected = {r["file_id"]: (r["control_status"], r["total_records"])
                 for r in ingest.update_file_status(spark, SMALL).collect()}
-    merged = ingest.merge_file_status(spark, landing, control)
+    target = f"{scratch}/file_control"
+    ingest.merge_file_status(spark, landing, control, target)
+    merged = ingest.merge_file_status(spark, landing, snapshots.read_snapshot(spark, target),
+                                      target)
     rows = merged.collect()
     assert len(rows) == len({r["file_id"] for r in rows}) == len(expected)
     assert {r["file_id"]: (r["control_status"], r["total_records"]) for r in rows} == expected
+    current = snapshots.read_snapshot(spark, target).collect()
+    assert sorted(map(tuple, current)) == sorted(map(tuple, rows))
 
 
 def test_store_replaces_only_the_rerun_file(spark, scratch):
@@ -59,16 +65,20 @@ def test_store_replaces_only_the_rerun_file(spark, scratch):
         _copy(spark, name, f"{area}/{name}.parquet")
     _copy(spark, "landing_line", f"{area}/landing_line.parquet", F.col("file_id") == one)
     lake.store_priced_transactions(spark, area, target)
-    drafts = spark.read.parquet(f"{target}/BASEII_DRAFTS")
+    drafts = lake.read_stage(spark, f"{target}/BASEII_DRAFTS")
     again = {r["file_id"]: r["count"] for r in drafts.groupBy("file_id").count().collect()}
     assert again == {f: n for (fam, f), n in counts.items() if fam == "draft"}
 
 
-def test_settlement_tables_per_type_include_empty_ones(spark, scratch):
+def test_settlement_tables_per_type(spark, scratch):
     paths = settlement.write_settlement_reports(spark, SMALL, f"{scratch}/reports")
     assert sorted(paths) == ["110", "120", "130", "140"]
-    total = sum(spark.read.parquet(p).count() for p in paths.values())
+    total = sum(lake.read_stage(spark, p).count() for p in paths.values())
     assert total == settlement.label_settlement_reports(spark, SMALL).count()
+    records = ingest.assemble_settlement_records(spark, SMALL).where(F.col("vss_type") != "140")
+    tables = ingest.write_settlement_records(records, f"{scratch}/records")
+    counts = {t: snapshots.read_snapshot(spark, p).count() for t, p in tables.items()}
+    assert counts["140"] == 0 and sum(counts.values()) == records.count()
 
 
 def test_rule_sheet_with_missing_fields_is_refused(spark, scratch):
@@ -77,7 +87,8 @@ def test_rule_sheet_with_missing_fields_is_refused(spark, scratch):
         MD.replace_fee_rules(raw, f"{scratch}/rules")
     clean = raw.dropna(subset=list(MD.REQUIRED_RULE_FIELDS))
     loaded = MD.replace_fee_rules(clean, f"{scratch}/rules")
-    assert spark.read.parquet(f"{scratch}/rules").count() == loaded.count() == clean.count()
+    stored = snapshots.read_snapshot(spark, f"{scratch}/rules")
+    assert stored.count() == loaded.count() == clean.count()
 
 
 def test_type_table_with_a_missing_id_is_refused(spark, scratch):
