@@ -10,6 +10,8 @@ which side tables may be broadcast.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +31,9 @@ from clearfee.sources.tables import read_table, row_bound
 
 FILE_CONTEXT = ("brand_id", "file_type", "file_processing_date")
 
+# Facts about tables, keyed by (kind, table, digest of the file listing).
+_FACTS: dict[tuple[str, str, str], object] = {}
+
 
 class Landing:
     """The tables of one landing area and the stages built from them."""
@@ -51,25 +56,40 @@ class Landing:
             self._tables[name] = read_table(self.spark, self.root, name)
         return self._tables[name]
 
+    def fact(self, kind: str, table: str, compute: Callable[[], object]) -> object:
+        """A fact about a table (a row count, a layout), computed once per
+        exact set of the table's Parquet files.
+
+        Parquet files are immutable once written, so a fact keyed by the
+        table's file listing stays true until the listing changes; jobs over
+        the same landing area then share it instead of re-running the count.
+        """
+        files = sorted(self.table(table).inputFiles())
+        key = (kind, table, hashlib.sha1("\n".join(files).encode("utf-8")).hexdigest())
+        if key not in _FACTS:
+            _FACTS[key] = compute()
+        return _FACTS[key]
+
     @cached_property
     def control_rows(self) -> int:
-        return row_bound(self.table("file_control"))
+        return self.fact("rows", "file_control", lambda: row_bound(self.table("file_control")))
 
     @cached_property
     def landed_files(self) -> int:
-        return LANDING.landed_file_count(self.table("landing_line"))
+        return self.fact("files", "landing_line",
+                         lambda: LANDING.landed_file_count(self.table("landing_line")))
 
     @cached_property
     def range_rows(self) -> int:
-        return row_bound(self.table("account_range"))
+        return self.fact("rows", "account_range", lambda: row_bound(self.table("account_range")))
 
     @cached_property
     def rule_rows(self) -> int:
-        return row_bound(self.table("fee_rule"))
+        return self.fact("rows", "fee_rule", lambda: row_bound(self.table("fee_rule")))
 
     @cached_property
     def rate_rows(self) -> int:
-        return row_bound(self.table("fx_rate"))
+        return self.fact("rows", "fx_rate", lambda: row_bound(self.table("fx_rate")))
 
     # ------------------------------------------------------------ files
 
@@ -118,7 +138,9 @@ class Landing:
     def layout(self, type_record: str) -> list[LAYOUT.Field]:
         key = f"layout:{type_record}"
         if key not in self.__dict__:
-            self.__dict__[key] = LAYOUT.load_layout(self.table("field_layout"), type_record)
+            self.__dict__[key] = self.fact(
+                key, "field_layout",
+                lambda: LAYOUT.load_layout(self.table("field_layout"), type_record))
         return self.__dict__[key]
 
     @cached_property
@@ -162,11 +184,16 @@ class Landing:
 
     @cached_property
     def resolved_ranges(self) -> DataFrame:
-        return RANGES.resolve_account_ranges(self.account_ranges, self.dates, self.control_rows)
+        return RANGES.resolve_account_ranges(self.account_ranges, self.dates, self.date_count)
+
+    @cached_property
+    def date_count(self) -> int:
+        """Distinct processing dates (read from the small control table)."""
+        return self.fact("dates", "file_control", lambda: self.dates.count())
 
     @cached_property
     def bucket_bound(self) -> int:
-        return RANGES.bucket_row_bound(self.range_rows, self.control_rows)
+        return RANGES.bucket_row_bound(self.range_rows, self.date_count)
 
     @cached_property
     def rates(self) -> DataFrame:

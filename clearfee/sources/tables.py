@@ -22,8 +22,9 @@ MASTER_TABLES = (
 FIXED_SIZE_TABLES = ("client", "country", "currency", "transaction_type",
                      "field_layout", "fee_rule", "fx_rate")
 
-# Largest row count a side table may have to be broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest row count a side table may have to be broadcast to every executor
+# (rows of these side tables are narrow, well under 200 bytes).
+BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def table_path(root: str, name: str) -> str:
