@@ -15,8 +15,6 @@ chunk size, whatever the size of the file.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,17 +39,6 @@ SETTLEMENT_TYPES = ("110", "120", "130", "140")
 CHUNK_LINES = 1 << 20
 
 
-@dataclass(frozen=True)
-class Family:
-    name: str
-    keys: tuple[str, ...]
-
-
-DRAFT = Family("draft", DRAFT_KEYS)
-SMS = Family("sms", SMS_KEYS)
-SETTLEMENT = Family("vss", SETTLEMENT_KEYS)
-
-
 def tc(line):
     return F.substring(line, 1, 2)
 

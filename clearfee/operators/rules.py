@@ -15,8 +15,6 @@ are materialised.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -173,14 +171,6 @@ def report_malformed_rule_cells(rules: DataFrame) -> DataFrame:
         "region_country_code", "rule_id", "valid_from", "criterion", "cell")
 
 
-def unbound_criteria(rules: DataFrame, family: str, columns: list[str]) -> DataFrame:
-    """Criteria a family evaluates whose transaction column the layout lacks;
-    their value is null (fails positive tokens, passes ``NOT:`` ones)."""
-    missing = [crit for crit, column in bindings(family) if column not in columns]
-    cells = normalize_rule_criteria(rules)
-    return cells.where(F.col("criterion").isin(*missing)) if missing else cells.limit(0)
-
-
 # ---------------------------------------------------------------- rule sets
 
 def _rule_key(df: DataFrame) -> Column:

@@ -8,7 +8,6 @@ functions persist it with the mode the table needs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clearfee.plans.context import Landing
 from clearfee.sources import masterdata as MD
@@ -92,8 +91,3 @@ def delete_master_rows(spark: SparkSession, root: str,
         raise ValueError(f"{table} is not an editable master table")
     return MD.delete_rows(Landing(spark, root).table(table), where)
 
-
-def rates_for_pricing(spark: SparkSession, root: str) -> DataFrame:
-    """One scheme rate per day and currency pair, as pricing joins them."""
-    return MD.scheme_rates(load_exchange_rates(spark, root)).select(
-        "rate_date", "currency_from", "currency_to", F.col("exchange_value"))

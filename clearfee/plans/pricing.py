@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from clearfee.operators import fees as FEES
 from clearfee.operators import rules as RULES
 from clearfee.plans.context import Landing
-from clearfee.sources.masterdata import RATE_BRAND, load_exchange_rates
+from clearfee.sources.masterdata import RATE_BRAND
 from clearfee.sources.tables import broadcast_if_bounded
 
 FAMILIES = ("draft", "sms")
@@ -201,7 +201,3 @@ def rule_hit_counts(spark: SparkSession, root: str) -> DataFrame:
         (F.coalesce("draft_hits", F.lit(0)) + F.coalesce("sms_hits", F.lit(0))).alias("hits"),
     )
 
-
-def normalised_rates(spark: SparkSession, root: str) -> DataFrame:
-    """The rate table as the pricing jobs read it."""
-    return load_exchange_rates(Landing(spark, root).table("fx_rate"))

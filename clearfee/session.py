@@ -57,14 +57,6 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
     return configure(spark)
 
 
-def checkpoint_root(spark: SparkSession) -> str | None:
-    """The shared folder the cluster names for checkpoints, if any."""
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if value:
-        return value
-    return spark.sparkContext.getCheckpointDir()
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Point ``DataFrame.checkpoint`` at the cluster's shared checkpoint folder.
 

@@ -98,3 +98,28 @@ def test_type_table_with_a_missing_id_is_refused(spark, scratch):
             types.where(F.col("business_transaction_type_id") != "7"), f"{scratch}/types")
     counts = {r[0]: r[1] for r in MD.replace_transaction_types(types, f"{scratch}/types").collect()}
     assert counts == {"PUR": 14, "CRD": 3, "CSH": 10, "UNK": 229}
+
+
+def test_range_refresh_and_rate_append(spark, scratch):
+    raw = spark.read.parquet(f"{SMALL}/account_range.parquet")
+    ranges = MD.load_account_ranges(raw)
+    first = MD.write_account_ranges(ranges, f"{scratch}/ranges")
+    second = MD.write_account_ranges(ranges.where(F.col("delete_indicator") == " "),
+                                     f"{scratch}/ranges")
+    assert first < second
+    assert snapshots.read_snapshot(spark, f"{scratch}/ranges").count() == \
+        ranges.where(F.col("delete_indicator") == " ").count()
+    assert snapshots.read_snapshot(spark, f"{scratch}/ranges", first).count() == raw.count()
+    rates = MD.load_exchange_rates(spark.read.parquet(f"{SMALL}/fx_rate.parquet"))
+    MD.append_exchange_rates(rates, f"{scratch}/rates")
+    MD.append_exchange_rates(rates, f"{scratch}/rates")
+    assert spark.read.parquet(f"{scratch}/rates").count() == 2 * rates.count()
+
+
+def test_append_rows_fills_missing_columns_with_null(spark):
+    control = spark.read.parquet(f"{SMALL}/file_control.parquet")
+    # A registration made up for the test.
+    new = spark.createDataFrame([("F" * 32, "CL0001")], "file_id string, client_id string")
+    out = MD.append_rows(control, new)
+    assert out.count() == control.count() + 1
+    assert out.where(F.col("file_id") == "F" * 32).first()["brand_id"] is None
