@@ -1,8 +1,9 @@
 """Spark session settings the jobs are tuned for.
 
 On a cluster the session normally comes from the platform; ``configure`` only
-sets what the jobs rely on (adaptive execution with skew-join splitting, UTC
-session time zone) and leaves any value already set alone.  ``local_session``
+sets what the jobs rely on (adaptive execution with skew-join splitting) and
+leaves any value already set alone.  No job depends on the session time zone:
+landing times are wall-clock timestamps and day arithmetic stays wall-clock.  ``local_session``
 builds a session for a single machine, used by tests and the command line.
 """
 
@@ -19,7 +20,6 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
 }
 
 
@@ -28,7 +28,6 @@ def configure(spark: SparkSession) -> SparkSession:
     for key, value in JOB_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark
 
 
@@ -50,6 +49,7 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
     )
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
+    builder = builder.config("spark.sql.session.timeZone", "UTC")
     for key, value in JOB_SETTINGS.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
