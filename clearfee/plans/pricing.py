@@ -171,6 +171,24 @@ def daily_fee_summary(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def fee_by_jurisdiction(spark: SparkSession, root: str) -> DataFrame:
+    """Interchange by jurisdiction class for billing review: per client,
+    processing date, family, class (on-us, off-us, intraregional,
+    interregional) and source currency, the transactions, how many a rule
+    priced, and the amount and fee totals (fees are in the source currency)."""
+    land = Landing(spark, root)
+    rows = _priced_both(land, ("jurisdiction",))
+    return rows.groupBy(
+        "client_id", "file_processing_date", "family", "jurisdiction",
+        F.col("source_currency_code_alphabetic").alias("source_currency"),
+    ).agg(
+        F.count("*").alias("transactions"),
+        F.count_if(F.col("interchange_rule_id") != UNMATCHED_RULE_ID).alias("priced"),
+        F.sum("source_amount").alias("source_amount_total"),
+        F.sum("interchange_fee_amount").alias("fee_amount_total"),
+    )
+
+
 def unpriced_transactions(spark: SparkSession, root: str) -> DataFrame:
     """Transactions no rule matched, with the rule code they were priced by."""
     land = Landing(spark, root)
