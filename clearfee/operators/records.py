@@ -7,10 +7,11 @@ than the key of the previous family line.  Records number from 0 per file.
 
 Numbering is a running count per file in ``line_no`` order.  To keep one very
 large file from landing in a single task, lines are cut into chunks of
-``CHUNK_LINES`` consecutive line numbers: each chunk is numbered locally with a
-window, a one-row-per-chunk summary carries the boundary state across chunks,
-and a small join adds each chunk's offset.  Work per task is bounded by the
-chunk size, whatever the size of the file.
+consecutive line numbers: each chunk is numbered locally with a window, a
+one-row-per-chunk summary carries the boundary state across chunks, and a
+small join adds each chunk's offset.  Work per task is bounded by the chunk
+size, whatever the size of the file.  The lines arrive already partitioned by
+(file, chunk), so every family is numbered without another shuffle of lines.
 """
 
 from __future__ import annotations
@@ -96,7 +97,7 @@ def sms_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         "file_id", "line_no", "client_id", "line",
         F.col("key_text").alias("record_type"),
         F.lit("record type is not five digits").alias("reason"),
-    ).dropDuplicates(["file_id", "line_no"])
+    )
     return kept, rejects
 
 
@@ -112,6 +113,13 @@ def number_records(family_lines: DataFrame) -> DataFrame:
         .repartition("file_id", "chunk")
         .dropDuplicates(["file_id", "chunk", "line_no"])
     )
+    return number_partitioned(chunked)
+
+
+def number_partitioned(chunked: DataFrame) -> DataFrame:
+    """Add ``record`` to distinct family lines that carry their ``chunk`` and
+    are already hash-partitioned by (file_id, chunk); no line is shuffled
+    again.  Columns: file_id, line_no, client_id, line, key, record."""
     w = Window.partitionBy("file_id", "chunk").orderBy("line_no")
     local = chunked.withColumn("prev_key", F.lag("key").over(w)).withColumn(
         "starts", F.when(F.col("key") <= F.col("prev_key"), 1).otherwise(0)
@@ -164,15 +172,19 @@ def pivot_records(numbered: DataFrame, keys: tuple[str, ...]) -> DataFrame:
 
 
 def assemble_draft_records(lines: DataFrame) -> DataFrame:
-    """Draft records: client_id, file_id, record, seg_0 .. seg_7."""
-    return pivot_records(number_records(draft_lines(lines)), DRAFT_KEYS)
+    """Draft records: client_id, file_id, record, seg_0 .. seg_7.
+
+    ``lines`` are distinct normalised lines partitioned by (file_id, chunk),
+    as ``sources.landing.partitioned_lines`` gives them.
+    """
+    return pivot_records(number_partitioned(draft_lines(lines)), DRAFT_KEYS)
 
 
 def assemble_sms_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Message records (client_id, file_id, record, seg_<type> ...) and the
     rejected lines whose record type is not numeric."""
     kept, rejects = sms_lines(lines)
-    return pivot_records(number_records(kept), SMS_KEYS), rejects
+    return pivot_records(number_partitioned(kept), SMS_KEYS), rejects
 
 
 def settlement_type(seg_0):
@@ -185,7 +197,7 @@ def settlement_type(seg_0):
 def assemble_settlement_records(lines: DataFrame) -> DataFrame:
     """Settlement records of a known report type: client_id, file_id, record,
     vss_type, seg_0, seg_1 (records are numbered before routing)."""
-    records = pivot_records(number_records(settlement_lines(lines)), SETTLEMENT_KEYS)
+    records = pivot_records(number_partitioned(settlement_lines(lines)), SETTLEMENT_KEYS)
     return records.withColumn("vss_type", settlement_type(F.col("seg_0"))).where(
         F.col("vss_type").isNotNull()
     ).select("client_id", "file_id", "record", "vss_type", "seg_0", "seg_1")

@@ -74,11 +74,6 @@ class Landing:
     def control_rows(self) -> int:
         return self.fact("rows", "file_control", lambda: row_bound(self.table("file_control")))
 
-    @cached_property
-    def landed_files(self) -> int:
-        return self.fact("files", "landing_line",
-                         lambda: LANDING.landed_file_count(self.table("landing_line")))
-
     @cached_property
     def range_rows(self) -> int:
         return self.fact("rows", "account_range", lambda: row_bound(self.table("account_range")))
@@ -110,8 +105,8 @@ class Landing:
 
     @cached_property
     def lines(self) -> DataFrame:
-        """Usable, width-normalised lines (copies not yet removed)."""
-        return LANDING.usable_lines(self.table("landing_line"), self.landed_files)
+        """Distinct usable, width-normalised lines partitioned by (file, chunk)."""
+        return LANDING.partitioned_lines(self.table("landing_line"))
 
     @cached_property
     def draft_records(self) -> DataFrame:

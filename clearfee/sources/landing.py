@@ -12,30 +12,16 @@ every line, and files of any other width yield no lines (they are reported).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clearfee.sources.tables import broadcast_if_bounded
 
 LINE_WIDTH = 168
 WIDE_LINE_WIDTH = 170
 
-# Per-file tables (one row per landed file) are broadcast up to this many files.
-FILE_TABLE_BROADCAST_LIMIT = 1_000_000
-
-
-def decoded(landing: DataFrame) -> DataFrame:
-    """Raw rows with the line decoded from Latin-1 and its byte length."""
-    return landing.select(
-        "file_id", "line_no", "client_id",
-        F.decode(F.col("line"), "ISO-8859-1").alias("text"),
-        F.octet_length("line").alias("nbytes"),
-    )
-
-
-def landed_file_count(landing: DataFrame) -> int:
-    """Number of distinct landed files; reads only the ``file_id`` column."""
-    return landing.select("file_id").distinct().count()
+# Consecutive line numbers that one task orders together; a file spreads
+# over as many chunks as it has multiples of this many lines.
+CHUNK_LINES = 1 << 20
 
 
 def file_widths(landing: DataFrame) -> DataFrame:
@@ -60,20 +46,41 @@ def normalize_width(text: F.Column, width: F.Column) -> F.Column:
     ).otherwise(text)
 
 
-def usable_lines(landing: DataFrame, file_bound: int | None = None) -> DataFrame:
-    """Non-empty lines of files of a usable width, normalised to 168 columns.
+def partitioned_lines(landing: DataFrame) -> DataFrame:
+    """Distinct usable lines, decoded and normalised, hash-partitioned by
+    (file_id, chunk): file_id, chunk, line_no, client_id, line.
 
-    Copies are not removed here; callers drop them where they shuffle anyway.
-    Columns: file_id, line_no, client_id, line.
+    One scan and one shuffle.  Non-empty rows are partitioned by file and
+    chunk of ``CHUNK_LINES`` line numbers and copies are dropped inside that
+    partitioning.  A file's width is its first non-empty line's, which lies
+    in the file's first chunk: each chunk reports its first line's width, a
+    tiny per-file window picks the file's, and the result is hash-joined
+    back on (file_id, chunk), so the lines keep their partitioning unsorted.  A file holding a
+    large share of all lines is spread over many chunks and tasks.
     """
-    widths = file_widths(landing).where(F.col("width").isin(LINE_WIDTH, WIDE_LINE_WIDTH))
-    bound = file_bound if file_bound is not None else landed_file_count(landing)
-    widths = broadcast_if_bounded(widths.select("file_id", "width"), bound,
-                                  FILE_TABLE_BROADCAST_LIMIT)
-    lines = decoded(landing).where(F.col("nbytes") > 0)
-    return lines.join(widths, "file_id").select(
-        "file_id", "line_no", "client_id",
-        normalize_width(F.col("text"), F.col("width")).alias("line"),
+    rows = landing.where(F.octet_length("line") > 0).select(
+        "file_id", "line_no", "client_id", "line",
+        F.coalesce(F.expr(f"line_no div {CHUNK_LINES}"), F.lit(0)).alias("chunk"))
+    base = rows.repartition("file_id", "chunk").dropDuplicates(["file_id", "chunk", "line_no"])
+    # The chunk summary reads every column of ``base`` (``span``, checked in
+    # the join below) so that both branches plan the same exchange, which
+    # Spark then runs once.
+    first = base.groupBy("file_id", "chunk").agg(
+        F.min_by(F.octet_length("line"), "line_no").alias("first_width"),
+        F.min("line_no").alias("first_line"),
+        F.max(F.coalesce(F.length("client_id"), F.lit(0))).alias("span"))
+    widths = first.select(
+        "file_id", "chunk", "span",
+        F.min_by("first_width", "first_line").over(Window.partitionBy("file_id")).alias("width"),
+    ).where(F.col("width").isin(LINE_WIDTH, WIDE_LINE_WIDTH))
+    # A shuffled hash join on the lines' own partitioning: the lines are
+    # neither moved nor sorted, and each task builds a table of only its own
+    # (file, chunk) widths.
+    joined = base.join(widths.hint("shuffle_hash"), ["file_id", "chunk"]).where(
+        F.col("span") >= 0)
+    return joined.select(
+        "file_id", "chunk", "line_no", "client_id",
+        normalize_width(F.decode(F.col("line"), "ISO-8859-1"), F.col("width")).alias("line"),
     )
 
 
@@ -91,9 +98,9 @@ def unusable_files(landing: DataFrame) -> DataFrame:
     )
 
 
-def decode_landing_lines(landing: DataFrame, file_bound: int | None = None) -> DataFrame:
+def decode_landing_lines(landing: DataFrame) -> DataFrame:
     """One row per distinct usable line: file_id, line_no, client_id, line."""
-    return usable_lines(landing, file_bound).dropDuplicates(["file_id", "line_no"])
+    return partitioned_lines(landing).drop("chunk")
 
 
 FINGERPRINT_SCHEMA = "file_id string, content_md5 string, line_count bigint, byte_count bigint"
