@@ -85,11 +85,37 @@ def fee_amount(amount: Column, variable: Column, fixed_source: Column,
     return F.when(amount.isNotNull(), F.least(raised, cap_source)).cast(FEE_DECIMAL)
 
 
-def price(tx: DataFrame, matched: str = "matched_rule") -> DataFrame:
-    """Fee columns from the matched rule, the source amount and ``rates``."""
+# How fee terms (fixed, minimum, cap) in the fee currency are converted to the
+# source currency: by the source-to-fee rate, as the original pipeline does,
+# or by the fee-to-source rate.
+FEE_FX_SOURCE_TO_FEE = "source_to_fee"
+FEE_FX_FEE_TO_SOURCE = "fee_to_source"
+
+
+def attach_fee_currency_rates(tx: DataFrame, maps: DataFrame, rate_bound: int,
+                              matched: str = "matched_rule") -> DataFrame:
+    """Add ``fee_rates``: the day's rates from the matched rule's fee currency."""
+    side = broadcast_if_bounded(maps.select(
+        F.col("rate_date").alias("fr_date"), F.col("currency_from").alias("fr_from"),
+        F.col("rates").alias("fee_rates")), rate_bound)
+    cond = ((F.col("file_processing_date") == F.col("fr_date"))
+            & (F.col(matched)["fee_currency"] == F.col("fr_from")))
+    return tx.join(side, cond, "left").drop("fr_date", "fr_from")
+
+
+def price(tx: DataFrame, matched: str = "matched_rule",
+          fee_fx: str = FEE_FX_SOURCE_TO_FEE) -> DataFrame:
+    """Fee columns from the matched rule, the source amount and ``rates``
+    (and ``fee_rates`` when terms convert at the fee-to-source rate)."""
     m = F.col(matched)
-    rate = conversion_rate(F.col("source_currency_code_alphabetic"),
-                           F.coalesce(m["fee_currency"], F.lit("")), F.col("rates"))
+    source, fee_ccy = F.col("source_currency_code_alphabetic"), F.coalesce(m["fee_currency"], F.lit(""))
+    if fee_fx == FEE_FX_SOURCE_TO_FEE:
+        rate = conversion_rate(source, fee_ccy, F.col("rates"))
+    elif fee_fx == FEE_FX_FEE_TO_SOURCE:
+        rate = F.when(source == fee_ccy, F.lit(1).cast(RATE_DECIMAL)).otherwise(
+            F.try_element_at(F.col("fee_rates"), source)).cast(RATE_DECIMAL)
+    else:
+        raise ValueError(f"unknown fee conversion {fee_fx!r}")
 
     fixed, fmin, fcap = (unset_zero(m[t]) for t in ("fee_fixed", "fee_min", "fee_cap"))
     fixed_s, min_s, cap_s = converted_terms(m["fee_fixed"], m["fee_min"], m["fee_cap"], rate)
@@ -108,4 +134,4 @@ def price(tx: DataFrame, matched: str = "matched_rule") -> DataFrame:
         "interchange_fee_cap_source": cap_s,
         "interchange_fee_amount": fee_amount(F.col("source_amount"), m["fee_variable"],
                                              fixed_s, min_s, cap_s),
-    }).drop(matched)
+    }).drop(matched, *(["fee_rates"] if "fee_rates" in tx.columns else []))

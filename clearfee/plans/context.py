@@ -39,14 +39,16 @@ class Landing:
     """The tables of one landing area and the stages built from them."""
 
     def __init__(self, spark: SparkSession, root: str, signed_amounts: bool = False,
-                 ignore_case: bool = False):
+                 ignore_case: bool = False, fee_fx: str = FEES.FEE_FX_SOURCE_TO_FEE):
         """``signed_amounts`` applies the overpunch sign of zoned decimals;
-        ``ignore_case`` matches list criteria regardless of the value's case.
-        Both default to the behaviour of the original pipeline."""
+        ``ignore_case`` matches list criteria regardless of the value's case;
+        ``fee_fx`` picks the rate fee terms convert at.  All default to the
+        behaviour of the original pipeline."""
         self.spark = configure(spark)
         self.root = root
         self.signed_amounts = signed_amounts
         self.ignore_case = ignore_case
+        self.fee_fx = fee_fx
         self._tables: dict[str, DataFrame] = {}
 
     # ------------------------------------------------------------ tables
@@ -234,5 +236,7 @@ class Landing:
             with_rates = FEES.attach_rates(calc, self.rate_maps, self.rate_rows)
             matched = RULES.assign_fee_rule(with_rates, self.rule_sets(family), family,
                                             self.rule_rows, self.ignore_case)
-            self.__dict__[key] = FEES.price(matched).drop("rates")
+            if self.fee_fx == FEES.FEE_FX_FEE_TO_SOURCE:
+                matched = FEES.attach_fee_currency_rates(matched, self.rate_maps, self.rate_rows)
+            self.__dict__[key] = FEES.price(matched, fee_fx=self.fee_fx).drop("rates")
         return self.__dict__[key]

@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clearfee.operators import fees as FEES
@@ -163,3 +164,13 @@ def test_case_of_list_values_matters_unless_ignored(spark):
     loose = RULES.assign_fee_rule(df, sets, "draft", 10, ignore_case=True).collect()[0]
     assert exact is None
     assert loose["matched_rule"]["rule_id"] == 1
+
+
+def test_fee_terms_can_convert_at_the_fee_to_source_rate(spark):
+    sets = RULES.rule_sets(spark.createDataFrame([rule(1)], RULE_SCHEMA), "draft")
+    df = spark.createDataFrame([tx(1, ccy="EUR", rates={"USD": Decimal("1.25")})], TX_SCHEMA)
+    matched = RULES.assign_fee_rule(df, sets, "draft", 10).withColumn(
+        "fee_rates", F.create_map(F.lit("EUR"), F.lit(Decimal("0.8")).cast("decimal(18,9)")))
+    out = FEES.price(matched, fee_fx=FEES.FEE_FX_FEE_TO_SOURCE).collect()[0]
+    assert out["interchange_fee_amount"] == Decimal("1.58")
+    assert "fee_rates" not in out.asDict()
