@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clearfee.sources.landing import CHUNK_LINES
+
 # Transaction codes and line sequence numbers of BASE II drafts.
 DRAFT_CODES = ("05", "06", "07", "25", "26", "27")
 DRAFT_KEYS = ("0", "1", "2", "3", "4", "5", "6", "7")
@@ -36,8 +38,6 @@ SETTLEMENT_CODE = "46"
 SETTLEMENT_KEYS = ("0", "1")
 SETTLEMENT_TYPES = ("110", "120", "130", "140")
 
-# Consecutive line numbers numbered together in one window partition.
-CHUNK_LINES = 1 << 20
 
 
 def tc(line):

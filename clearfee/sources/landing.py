@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
 LINE_WIDTH = 168
 WIDE_LINE_WIDTH = 170
 
