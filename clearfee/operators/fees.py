@@ -86,8 +86,8 @@ def fee_amount(amount: Column, variable: Column, fixed_source: Column,
 
 
 # How fee terms (fixed, minimum, cap) in the fee currency are converted to the
-# source currency: by the source-to-fee rate, as the original pipeline does,
-# or by the fee-to-source rate.
+# source currency: by the source-to-fee rate (the established default) or by
+# the fee-to-source rate.
 FEE_FX_SOURCE_TO_FEE = "source_to_fee"
 FEE_FX_FEE_TO_SOURCE = "fee_to_source"
 

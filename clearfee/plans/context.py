@@ -43,7 +43,7 @@ class Landing:
         """``signed_amounts`` applies the overpunch sign of zoned decimals;
         ``ignore_case`` matches list criteria regardless of the value's case;
         ``fee_fx`` picks the rate fee terms convert at.  All default to the
-        behaviour of the original pipeline."""
+        established results, which existing fee figures were computed with."""
         self.spark = configure(spark)
         self.root = root
         self.signed_amounts = signed_amounts
