@@ -1,0 +1,26 @@
+"""Cutting texts where byte-level BPE never joins: before a space and a word.
+
+The split pattern of these vocabularies puts at most one leading space before
+a word, so a text always breaks before a space followed by a non-space.  The
+stretches between such breaks are encoded on their own, and since most of them
+recur, a worker encodes each one once and looks the others up.
+"""
+
+from __future__ import annotations
+
+import re
+
+# A space followed by white space or by the end does not start a word.
+UNEVEN = re.compile(r" (?:\s|\Z)")
+BREAK = re.compile(r" (?=\S)")
+
+# Distinct stretches that a worker remembers, and the longest one it does:
+# together they bound the memory of the look-up tables.
+MOST_REMEMBERED = 1_000_000
+LONGEST_REMEMBERED = 64
+
+
+def segments(text: str) -> list[str]:
+    """The stretches of a text; each but the first stands without the space
+    that begins it.  ``" ".join`` gives the text back."""
+    return BREAK.split(text) if UNEVEN.search(text) else text.split(" ")
