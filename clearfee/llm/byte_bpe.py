@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField
 
 from clearfee.llm.batches import map_texts, read_texts
-from clearfee.llm.segments import LONGEST_REMEMBERED, MOST_REMEMBERED, segments
+from clearfee.llm.segments import LONGEST_REMEMBERED, segments
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -41,7 +41,12 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
                  r"| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
-# States a worker keeps before it starts afresh; bounds its memory.
+# Marks that often end a word.
+MARKS = frozenset(".,;:!?")
+
+# Stretches and states a worker keeps before it starts afresh; together with
+# the longest stretch they bound its memory.
+MOST_REMEMBERED = 700_000
 MOST_STATES = 200_000
 
 # Tokens decoded in one step of the streaming decoder.
@@ -82,7 +87,8 @@ class Transducer:
         start = ((None, ROOT, ()),)
         self.numbers = {start: 0}
         self.states = [start]
-        self.steps: list[dict[int, tuple[int, bytes]]] = [{}]
+        # By state * 256 + byte: the next state, or that and the tokens emitted.
+        self.steps: dict[int, int | tuple[int, bytes]] = {}
         self.rests = [b""]
 
     def merge(self, text: bytes) -> list[int]:
@@ -100,13 +106,15 @@ class Transducer:
         """Whether BPE leaves ``right`` as a token after ``left``."""
         known = self.pairs.get((left, right))
         if known is None:
+            if len(self.pairs) >= MOST_REMEMBERED:
+                self.pairs.clear()
             both = [right] if left is None else [left, right]
             known = self.merge(b"".join(self.tokens[t] for t in both)) == both
             self.pairs[left, right] = known
         return known
 
-    def step(self, number: int, byte: int) -> tuple[int, bytes]:
-        """Build the transition of a state on a byte: next state, tokens emitted."""
+    def step(self, number: int, byte: int) -> int | tuple[int, bytes]:
+        """Build the transition of a state on a byte."""
         live = []
         for last, node, pending in self.states[number]:
             child = self.children[node].get(byte)
@@ -125,11 +133,10 @@ class Transducer:
         if following is None:
             following = self.numbers[state] = len(self.states)
             self.states.append(state)
-            self.steps.append({})
             rest = next(pending for _, node, pending in state if node == ROOT)
             self.rests.append(pack(f"<{len(rest)}I", *rest))
-        move = following, pack(f"<{cut}I", *agreed)
-        self.steps[number][byte] = move
+        move = (following, pack(f"<{cut}I", *agreed)) if cut else following
+        self.steps[number << 8 | byte] = move
         return move
 
     def encode(self, piece: bytes) -> bytes:
@@ -141,10 +148,12 @@ class Transducer:
             self.forget()
         state, out, steps = 0, [], self.steps
         for byte in piece:
-            move = steps[state].get(byte) or self.step(state, byte)
-            state = move[0]
-            if move[1]:
-                out.append(move[1])
+            move = steps.get(state << 8 | byte) or self.step(state, byte)
+            if move.__class__ is tuple:
+                state, emitted = move
+                out.append(emitted)
+            else:
+                state = move
         out.append(self.rests[state])
         return b"".join(out)
 
@@ -161,7 +170,11 @@ class Encoder(dict):
         return b"".join([self.transducer.encode(piece.encode()) for piece in self.split(text)])
 
     def __missing__(self, segment: str) -> bytes:
-        ids = self.stretch(" " + segment)
+        if segment and segment[-1] in MARKS and segment[:-1].isalpha():
+            # Letters and a mark after them are separate matches.
+            ids = self[segment[:-1]] + self.transducer.encode(segment[-1].encode())
+        else:
+            ids = self.stretch(" " + segment)
         if len(segment) <= LONGEST_REMEMBERED:
             if len(self) >= MOST_REMEMBERED:
                 self.clear()

@@ -38,6 +38,9 @@ from clearfee.session import shared_folder
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
 
+# Marks that often end a word, and the line break.
+MARKS = ".,;:!?\n"
+
 PART_SCHEMA = "part int, name string, n_docs long, n_tokens long"
 MANIFEST_SCHEMA = f"{PART_SCHEMA}, base long, width int"
 DOCUMENT_SCHEMA = "doc_id long, start long, token_ids binary"
@@ -63,26 +66,44 @@ class Encoder(dict):
         vocabulary = self.tokenizer.get_vocab()
         self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)
         self.spaced[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
+        self.openers: dict[str, bytes] = {}
+        self.marks = dict(zip(MARKS, (ids.tobytes() for ids in self.whole(list(MARKS)))))
 
     def whole(self, texts: list[str]) -> list[np.ndarray]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, self.dtype) for x in found]
 
     def learn(self, wanted: set[str]) -> None:
-        """Encode the stretches not known yet."""
-        new = [s for s in wanted - self.keys() if s and len(s) <= LONGEST_REMEMBERED
-               and not any(map(str.isspace, s))]
-        if not new:
-            return
+        """Encode the stretches not known yet.
+
+        Letters and a mark after them are separate matches of the split pattern,
+        so a word is encoded once, whatever mark follows it.
+        """
+        new = [s for s in wanted if s and s not in self and len(s) <= LONGEST_REMEMBERED]
         if len(self) + len(new) > MOST_REMEMBERED:
             self.clear()
-            new = [s for s in wanted if s and len(s) <= LONGEST_REMEMBERED
-                   and not any(map(str.isspace, s))]
-        ids = self.whole(["".join(f" {s}" for s in new)])[0]
+            self.openers.clear()
+            new = [s for s in wanted if s and len(s) <= LONGEST_REMEMBERED]
+        # A single line break between two words is a match of its own.
+        broken = [s for s in new if s.count("\n") == 1 and s[-1] != "\n"
+                  and sum(map(str.isspace, s)) == 1]
+        ends = {end for s in broken if (end := s[:s.index("\n")]) not in self}
+        unseen = list({s[s.index("\n") + 1:] for s in broken}.difference(self.openers))
+        self.openers.update(zip(unseen, (ids.tobytes() for ids in self.whole(unseen))))
+        plain = ends.union(s for s in new if not any(map(str.isspace, s)))
+        marked = [s for s in plain if s[-1] in self.marks and s[:-1].isalpha()]
+        words = plain.difference(marked)
+        words.update(s[:-1] for s in marked if s[:-1] not in self)
+        words = list(words)
+        ids = self.whole(["".join([f" {s}" for s in words])])[0]
         starts = np.flatnonzero(self.spaced[ids])
-        if len(starts) == len(new):
+        if len(starts) == len(words):
             raw, at = ids.tobytes(), (starts * self.dtype.itemsize).tolist()
-            self.update((s, raw[a:b]) for s, a, b in zip(new, at, [*at[1:], len(raw)]))
+            self.update((s, raw[a:b]) for s, a, b in zip(words, at, [*at[1:], len(raw)]))
+            self.update((s, self[s[:-1]] + self.marks[s[-1]]) for s in marked)
+        for s in broken:
+            end, _, opener = s.partition("\n")
+            self[s] = self[end] + self.marks["\n"] + self.openers[opener]
 
     def __missing__(self, segment: str) -> bytes:
         return self.whole([f" {segment}"])[0].tobytes()
