@@ -9,8 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
-from clearfee.sources.tables import read_table
-
 BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 # Rows in one Arrow batch of whole texts.  Texts run to hundreds of kilobytes,
@@ -18,15 +16,14 @@ BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 TEXT_ROWS_PER_BATCH = 500
 
 
-def read_texts(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read a table that holds texts and keep its Arrow batches small.
+def limit_batches(spark: SparkSession) -> None:
+    """Keep the session's Arrow batches small enough for whole texts.
 
-    Only lowers the session's batch size; a smaller value stays as it is.
+    Only lowers the batch size; a smaller value stays as it is.
     """
     rows = int(spark.conf.get(BATCH_SETTING))
     if rows <= 0 or rows > TEXT_ROWS_PER_BATCH:
         spark.conf.set(BATCH_SETTING, str(TEXT_ROWS_PER_BATCH))
-    return read_table(spark, root, name)
 
 
 def map_texts(frame: DataFrame, keep: list[str], text: str, fields: list[StructField],
@@ -38,6 +35,7 @@ def map_texts(frame: DataFrame, keep: list[str], text: str, fields: list[StructF
     the empty string.  Other columns of ``frame`` are ignored, so their names
     cannot clash with ``fields``.
     """
+    limit_batches(frame.sparkSession)
     schema = StructType([frame.schema[c] for c in keep] + fields)
     arrow = to_arrow_schema(schema)
     kept = len(keep)
@@ -52,3 +50,16 @@ def map_texts(frame: DataFrame, keep: list[str], text: str, fields: list[StructF
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow)
 
     return frame.select(*keep, frame[text]).mapInArrow(run, schema)
+
+
+def filter_texts(frame: DataFrame, text: str, keeps: Callable[[str], bool]) -> DataFrame:
+    """The rows, with all their columns, whose text ``keeps`` accepts."""
+    limit_batches(frame.sparkSession)
+    at = frame.columns.index(text)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([keeps(t or "") for t in batch.column(at).to_pylist()],
+                                        pa.bool_()))
+
+    return frame.mapInArrow(run, frame.schema)

@@ -32,8 +32,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField
 
-from clearfee.llm.batches import map_texts, read_texts
+from clearfee.llm.batches import map_texts
 from clearfee.llm.segments import LONGEST_REMEMBERED, segments
+from clearfee.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -251,7 +252,7 @@ def read_rank_file(folder: str | None = None, name: str = RANK_FILE) -> bytes:
 def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Encode every document, decode the ids, and return digests of both."""
     rank_file = read_rank_file()
-    encoded = encode_texts(read_texts(spark, root, "documents"), rank_file)
+    encoded = encode_texts(read_table(spark, root, "documents"), rank_file)
     decoded = decode_tokens(encoded, rank_file, ["doc_id", "token_ids"])
     return decoded.select(
         "doc_id",

@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
-from clearfee.llm.batches import map_texts, read_texts
+from clearfee.llm.batches import map_texts
+from clearfee.sources.tables import read_table
 
 # Elements whose whole content is not part of an article.
 ASIDE_TAGS = frozenset("head title script style noscript template nav aside footer form button "
@@ -162,5 +163,5 @@ def extract_main_text(pages: DataFrame, html: str = "html",
 
 def page_main_text(spark: SparkSession, root: str) -> DataFrame:
     """Main text of every web page of a corpus folder."""
-    found = extract_main_text(read_texts(spark, root, "pages"))
+    found = extract_main_text(read_table(spark, root, "pages"))
     return found.withColumn("n_chars", F.length("text").cast("long"))

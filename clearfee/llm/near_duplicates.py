@@ -36,10 +36,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField
 
-from clearfee.llm.batches import map_texts, read_texts
+from clearfee.llm.batches import map_texts
 from clearfee.llm.components import connected_components
 from clearfee.llm.segments import MOST_REMEMBERED
 from clearfee.session import ensure_checkpoint_dir
+from clearfee.sources.tables import read_table
 
 COORDINATES = 32
 MISS_CHANCE = 1e-5
@@ -187,7 +188,19 @@ def group_near_duplicates(documents: DataFrame, percent: int = 80, size: int = 5
                     F.coalesce("component_id", "id").alias("component_id")))
 
 
+def drop_near_duplicates(documents: DataFrame, key: str = "doc_id", **options) -> DataFrame:
+    """One document of each group, with all its columns; ``options`` as for
+    ``group_near_duplicates``.  Rows without a key stay."""
+    groups = group_near_duplicates(documents, key=key, **options)
+    others = groups.where(F.col(key) != F.col("component_id")).select(key)
+    left = documents.join(others.hint("shuffle_hash"), key, "left_anti")
+    if groups.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1").isEmpty():
+        return left
+    return left.where(F.col(key).isNotNull()).dropDuplicates([key]).unionAll(
+        left.where(F.col(key).isNull()))
+
+
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of a corpus folder's documents whose three-word shingles agree to 85 %."""
-    found = group_near_duplicates(read_texts(spark, root, "documents"), percent=85, size=3)
+    found = group_near_duplicates(read_table(spark, root, "documents"), percent=85, size=3)
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))

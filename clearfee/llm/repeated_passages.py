@@ -35,8 +35,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clearfee.llm.batches import read_texts
+from clearfee.llm.batches import limit_batches
 from clearfee.session import shared_folder
+from clearfee.sources.tables import read_table
 
 PASSAGE_BYTES = 200
 
@@ -233,6 +234,7 @@ def remove_repeated_passages(documents: DataFrame, length: int = PASSAGE_BYTES,
     ``kept``, the bytes left.
     """
     spark = documents.sparkSession
+    limit_batches(spark)
     value = F.coalesce(F.col(text), F.lit(""))
     # The tag tells rows with the same key and other texts apart.
     texts = documents.select(F.col(key).cast("long").alias("id"), F.hash(value).alias("tag"),
@@ -278,6 +280,6 @@ def remove_repeated_passages(documents: DataFrame, length: int = PASSAGE_BYTES,
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document of a corpus folder, as counts and a digest."""
-    cleaned = remove_repeated_passages(read_texts(spark, root, "documents"))
+    cleaned = remove_repeated_passages(read_table(spark, root, "documents"))
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans",
                           F.sha2("kept", 256).alias("kept_sha256"))

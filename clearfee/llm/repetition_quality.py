@@ -18,7 +18,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField
 
-from clearfee.llm.batches import map_texts, read_texts
+from clearfee.llm.batches import filter_texts, map_texts
+from clearfee.sources.tables import read_table
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SYMBOLS = "#*$%&|<>"
@@ -121,6 +122,12 @@ def score_repetition(documents: DataFrame, key: str = "doc_id", text: str = "tex
     return map_texts(documents, [key], text, FIELDS, lambda: measure)
 
 
+def drop_repetitive(documents: DataFrame, text: str = "text") -> DataFrame:
+    """The documents that the quality rules keep, with all their columns."""
+    verdict = [field.name for field in FIELDS].index("kept")
+    return filter_texts(documents, text, lambda value: measure(value)[verdict])
+
+
 def repetition_quality(spark: SparkSession, root: str) -> DataFrame:
     """Repetition counts and verdict for every document of a corpus folder."""
-    return score_repetition(read_texts(spark, root, "documents"))
+    return score_repetition(read_table(spark, root, "documents"))

@@ -128,6 +128,16 @@ def mix_sources(documents: DataFrame, weights: dict[str, float] | None = None,
         (F.floor(F.col("block") / F.col("turns")) * len(plan) + F.col("slot")).alias("slot"))
 
 
+def sort_by_mix(documents: DataFrame, key: str = "doc_id", **options) -> DataFrame:
+    """The documents, with all their columns, in the order of the mix; ``options``
+    as for ``mix_sources``.  Repeated keys stay together, rows without a key come first."""
+    mixed = mix_sources(documents, key=key, **options)
+    order = mixed.groupBy(F.col(key).alias("mixed_key")).agg(F.min(F.struct("slot", "start")).alias("mix_place"))
+    joined = documents.join(order.hint("shuffle_hash"), F.col(key) == F.col("mixed_key"), "left")
+    return (joined.repartitionByRange("mix_place").sortWithinPartitions("mix_place")
+            .drop("mixed_key", "mix_place"))
+
+
 def mix_order(spark: SparkSession, root: str) -> DataFrame:
     """Place of every document of a corpus folder in the mix of its sources."""
     return mix_sources(read_table(spark, root, "documents"))

@@ -31,9 +31,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from clearfee.llm.batches import read_texts
+from clearfee.llm.batches import limit_batches
 from clearfee.llm.segments import LONGEST_REMEMBERED, MOST_REMEMBERED, segments
 from clearfee.session import shared_folder
+from clearfee.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
@@ -170,6 +171,7 @@ def write_token_files(documents: DataFrame, definition: str, folder: str, end_id
     a new folder that all executors reach.
     """
     spark = documents.sparkSession
+    limit_batches(spark)
     store, path = fs.FileSystem.from_uri(folder)
     store.create_dir(path)
     ordered = (documents
@@ -228,7 +230,7 @@ def token_file_index(spark: SparkSession, root: str) -> DataFrame:
     """Write every document's token ids to files and describe them as read back."""
     folder = f"{shared_folder(spark, 'token_files')}/{uuid.uuid4().hex}"
     folder = folder if "://" in folder or folder.startswith("file:") else f"file://{folder}"
-    write_token_files(read_texts(spark, root, "documents"), read_tokenizer(), folder)
+    write_token_files(read_table(spark, root, "documents"), read_tokenizer(), folder)
     return read_token_files(spark, folder).select(
         "doc_id", "start",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
