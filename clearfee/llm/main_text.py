@@ -46,6 +46,8 @@ INLINE_TAGS = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em
                         "var wbr".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLE_TAGS = frozenset(("article", "main"))
+# Elements that can hold a whole article; others hold a line or a list.
+HOLDER_TAGS = frozenset(("page", "html", "body", "div", "section", "center", "td"))
 
 # Standard deviation of the smoothing in lines, and the share of the dense
 # lines' characters that the content region must hold.
@@ -149,7 +151,8 @@ def extract(html: str) -> str:
         region = set(articles)
     else:
         total = max(inside.values())
-        holders = [n for n, chars in inside.items() if chars >= REGION_SHARE * total]
+        holders = [n for n, chars in inside.items() if chars >= REGION_SHARE * total
+                   and parser.tags[n] in HOLDER_TAGS]
         region = {max(holders)}
     return " ".join(text for text, _, path in lines if region.intersection(path))
 

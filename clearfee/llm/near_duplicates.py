@@ -108,13 +108,13 @@ def sketch(size: int) -> Callable[[], Callable[[str], tuple]]:
 def clusters(classes: DataFrame, threshold: int) -> DataFrame:
     """Classes that could be linked: ``id`` and ``component`` (the cluster)."""
     posted = classes.select("id", F.explode("signature").alias("pair"))
-    shared = posted.groupBy("pair").agg(F.count("*").alias("n")).where("n > 1")
+    shared = posted.groupBy("pair").agg(F.count("*").alias("n")).where("n > 1").checkpoint()
     kept = (posted.join(shared, "pair").groupBy("id")
             .agg(F.sort_array(F.collect_list(F.struct("n", "pair"))).alias("pairs"))
             .where(F.size("pairs") >= threshold)
             .select("id", F.explode(F.slice("pairs", F.lit(1), F.size("pairs") - threshold + 1)).alias("p"))
             .select("id", F.col("p.pair").alias("pair"))).checkpoint()
-    leaders = kept.groupBy("pair").agg(F.min("id").alias("a"))
+    leaders = kept.groupBy("pair").agg(F.min("id").alias("a")).checkpoint()
     return connected_components(kept.join(leaders, "pair").select("a", F.col("id").alias("b")))
 
 

@@ -241,9 +241,11 @@ def remove_repeated_passages(documents: DataFrame, length: int = PASSAGE_BYTES,
                              value.alias("text"))
     owner = ["id", "tag"]
     found = texts.mapInArrow(find_phrases(length), PHRASES)
-    recurring = found.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
     folder = f"{shared_folder(spark, 'repeated_passages')}/{uuid.uuid4().hex}"
-    found.join(recurring, "core").write.parquet(f"{folder}/phrases")
+    # Read from a table, the cores leave the join free to split a very common one.
+    (found.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
+     .write.parquet(f"{folder}/cores"))
+    found.join(spark.read.parquet(f"{folder}/cores"), "core").write.parquet(f"{folder}/phrases")
     shared = spark.read.parquet(f"{folder}/phrases")
 
     distinct = shared.groupBy("core", "whole").agg(

@@ -82,7 +82,9 @@ def place_in_source(sized: DataFrame, totals: DataFrame) -> DataFrame:
     """
     unit = F.shiftrightunsigned("order", 11) / F.lit(float(1 << 53))
     dealt = (sized.withColumn("order", F.xxhash64("key"))
-             .join(totals.select("source", F.ceil(F.sqrt("documents")).alias("buckets")), "source")
+             # One row per source; the caller has listed the sources for the plan.
+             .join(F.broadcast(totals.select("source", F.ceil(F.sqrt("documents")).alias("buckets"))),
+                   "source")
              .withColumn("bucket", F.floor(unit * F.col("buckets"))).drop("buckets"))
     before = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     bases = (dealt.groupBy("source", "bucket").agg(F.sum("chars").alias("sum"))
