@@ -45,7 +45,7 @@ COMPARISON_RE = rf"^(<=|>=|==|!=|<|>|=)({_NUM})$"
 BETWEEN_RE = rf"^BETWEEN({_NUM})AND({_NUM})$"
 BARE_RE = rf"^({_UNSIGNED})$"
 AMOUNT_RE = r"^([A-Z]{3}),(.*)$"
-RANGE_RE = r"^\+?[0-9]{1,18}-[+-]?[0-9]{1,18}$"
+RANGE_RE = r"^\+?[0-9]+-[+-]?[0-9]+$"
 
 LIST_TYPE = ("struct<inc:array<string>,inc_rng:array<struct<lo:bigint,hi:bigint>>,"
              "exc:array<string>,exc_rng:array<struct<lo:bigint,hi:bigint>>,ok:boolean>")
@@ -112,12 +112,12 @@ def parse_list(cell_n: Column) -> Column:
 
     def is_range(x):
         v = x["v"]
-        lo = F.substring_index(v, "-", 1).cast("long")
+        lo = F.substring_index(v, "-", 1).try_cast("long")
         return F.coalesce(v.rlike(RANGE_RE) & (lo <= _range_hi(v)), F.lit(False))
 
     def rng(x):
         v = x["v"]
-        return F.struct(F.substring_index(v, "-", 1).cast("long").alias("lo"),
+        return F.struct(F.substring_index(v, "-", 1).try_cast("long").alias("lo"),
                         _range_hi(v).alias("hi"))
 
     inc = F.transform(F.filter(toks, lambda x: ~x["neg"] & ~is_range(x)), lambda x: x["v"])
@@ -132,7 +132,7 @@ def parse_list(cell_n: Column) -> Column:
 
 def _range_hi(v: Column) -> Column:
     """Upper bound of a ``lo-hi`` token (text after the first dash)."""
-    return F.regexp_extract(v, r"^[^-]*-(.*)$", 1).cast("long")
+    return F.regexp_extract(v, r"^[^-]*-(.*)$", 1).try_cast("long")
 
 
 def parse_cell(cell: Column, kind: str) -> Column:
@@ -167,7 +167,7 @@ def list_value(value: Column, space_preserving: bool) -> Column:
 
 def integer_of(text: Column) -> Column:
     """The integer a canonical integer text spells (no sign, no leading zero)."""
-    return F.when(text.rlike(r"^(0|[1-9][0-9]{0,17})$"), text.cast("long"))
+    return F.when(text.rlike(r"^(0|[1-9][0-9]*)$"), text.try_cast("long"))
 
 
 # ---------------------------------------------------------------- tests

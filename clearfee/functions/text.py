@@ -44,9 +44,9 @@ def clean_string(c: Column) -> Column:
 
 
 def clean_integer(c: Column) -> Column:
-    """Stripped text read as an integer; anything else is null."""
+    """Stripped text read as an integer that fits 64 bits; anything else is null."""
     s = strip(c)
-    return F.when(s.rlike(r"^[+-]?[0-9]{1,18}$"), s.cast("long"))
+    return F.when(s.rlike(r"^[+-]?[0-9]+$"), s.try_cast("long"))
 
 
 # Overpunch characters that mark a negative zoned decimal.
@@ -57,14 +57,14 @@ def clean_zoned_decimal(c: Column, scale: int, signed: bool = False) -> Column:
     """Zoned decimal with ``scale`` implied decimals as ``decimal(18, scale)``.
 
     Overpunch characters become digits wherever they occur; the remaining text
-    must be all digits, else the value is null.  By default the sign the
+    must be all digits and fit the type, else the value is null.  By default the sign the
     overpunch carries is not applied (every value is positive); with
     ``signed`` a ``}`` or ``J``-``R`` makes the value negative.
     """
     if scale is None or scale <= 0:
         raise ValueError("a zoned decimal field needs a positive scale")
     digits = strip(F.translate(c, ZONED_CHARS, ZONED_DIGITS))
-    whole = F.when(digits.rlike(r"^[0-9]{1,18}$"), digits.cast("decimal(18,0)"))
+    whole = F.when(digits.rlike(r"^[0-9]+$"), digits.try_cast("decimal(18,0)"))
     value = (whole / F.lit(10 ** scale)).cast(f"decimal(18,{scale})")
     if signed:
         negative = c.rlike("[" + NEGATIVE_ZONES + "]")

@@ -270,7 +270,7 @@ def _in_ranges_sql(ranges: str, iv: str) -> str:
 # Test of one parsed criterion ``c`` against the transaction's value array
 # ``vals``, source amount, source currency and the day's rate map.
 CRITERION_TEST_SQL = (
-    "CASE c.kind WHEN 'list' THEN "
+    "CASE c.kind WHEN 'list' THEN coalesce(c.l.ok, false) AND "
     "(size(c.l.inc) + size(c.l.inc_rng) = 0 "
     " OR coalesce(array_contains(c.l.inc, vals[c.idx].v), false) "
     f" OR {_in_ranges_sql('c.l.inc_rng', 'vals[c.idx].iv')}) "

@@ -59,7 +59,7 @@ class Landing:
         return self._tables[name]
 
     def fact(self, kind: str, table: str, compute: Callable[[], object]) -> object:
-        """A fact about a table (a row count, a layout), computed once per
+        """A fact about a table (such as a row count), computed once per
         exact set of the table's Parquet files.
 
         Parquet files are immutable once written, so a fact keyed by the
@@ -133,11 +133,10 @@ class Landing:
     # ------------------------------------------------------------ layout
 
     def layout(self, type_record: str) -> list[LAYOUT.Field]:
+        # Read once per job and never shared: a layout can be replaced in place.
         key = f"layout:{type_record}"
         if key not in self.__dict__:
-            self.__dict__[key] = self.fact(
-                key, "field_layout",
-                lambda: LAYOUT.load_layout(self.table("field_layout"), type_record))
+            self.__dict__[key] = LAYOUT.load_layout(self.table("field_layout"), type_record)
         return self.__dict__[key]
 
     @cached_property

@@ -171,10 +171,13 @@ def transaction_type_problems(types: DataFrame) -> DataFrame:
 def replace_transaction_types(types: DataFrame, path: str) -> DataFrame:
     """Replace the type dimension (a new snapshot at ``path``) after checking
     that ids 0-255 occur once each."""
-    problems = transaction_type_problems(types).limit(20).collect()
+    found = transaction_type_problems(types)
+    problems = found.limit(20).collect()
     if problems:
+        count = found.count()
         detail = ", ".join(f"{r[0]}x{r[1]}" for r in problems)
-        raise LoadRefused(f"transaction types missing or repeated: {detail}")
+        more = f" and {count - len(problems)} more" if count > len(problems) else ""
+        raise LoadRefused(f"{count} transaction types missing or repeated: {detail}{more}")
     snapshots.write_snapshot(types, path)
     return transaction_class_counts(types)
 

@@ -28,6 +28,14 @@ def test_clean_integer(spark):
         [12, None, None, -7]
 
 
+def test_long_numbers_are_read_as_far_as_the_type_holds_them(spark):
+    values = ["1" * 18, "1" * 19, "1" * 20, "0" * 18 + "12", "9223372036854775808"]
+    assert _apply(spark, values, lambda c, fd: T.clean_integer(c)) == [
+        int("1" * 18), int("1" * 19), None, 12, None]
+    assert _apply(spark, values[:4], lambda c, fd: T.clean_zoned_decimal(c, 2)) == [
+        Decimal("1" * 16 + ".11"), None, None, Decimal("0.12")]
+
+
 def test_zoned_decimal_overpunch_is_unsigned(spark):
     got = _apply(spark, ["0001234{", "0001234A", "0001234J", "00012-34", "   "],
                  lambda c, fd: T.clean_zoned_decimal(c, 2))

@@ -81,6 +81,12 @@ def test_not_negates_one_token(spark):
     assert [out[i]["interchange_rule_id"] for i in (1, 2, 3)] == [-1, 1, -1]
 
 
+def test_a_malformed_list_cell_never_matches(spark):
+    rules = [rule(1, transaction_code="NOT:"), rule(2, transaction_code="05,")]
+    out = assign(spark, rules, [tx(1, code="05"), tx(2, code="7")])
+    assert [out[i]["interchange_rule_id"] for i in (1, 2)] == [-1, -1]
+
+
 def test_negative_tokens_pass_null_values(spark):
     rules = [rule(1, transaction_code="NOT:A,NOT:B")]
     out = assign(spark, rules, [tx(1, code="A"), tx(2, code="C"), tx(3, code=None)])

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clearfee.plans import ingest, lake, settlement
+from clearfee.plans.context import Landing
 from clearfee.sources import masterdata as MD
 from clearfee.sources import snapshots
 
@@ -123,3 +124,21 @@ def test_append_rows_fills_missing_columns_with_null(spark):
     out = MD.append_rows(control, new)
     assert out.count() == control.count() + 1
     assert out.where(F.col("file_id") == "F" * 32).first()["brand_id"] is None
+
+
+def test_an_emptied_table_is_read_as_empty(spark, scratch):
+    path = f"{scratch}/emptied"
+    snapshots.write_snapshot(spark.range(2), path)
+    snapshots.write_snapshot(spark.range(0), path)
+    assert snapshots.read_snapshot(spark, path).count() == 0
+
+
+def test_a_replaced_layout_is_used_by_the_next_job(spark, scratch):
+    rows = [("draft", "0", "amount", 1, 5), ("draft", "0", "code", 6, 2)]
+    source = Landing(spark, data_dir("sf0.001")).table("field_layout")
+    columns = ["type_record", "tcsn", "column_name", "position", "length"]
+    for count in (1, 2):
+        layout = spark.createDataFrame(rows[:count], source.select(columns).schema)
+        layout.withColumns({c: F.lit(None).cast(t) for c, t in source.dtypes if c not in columns}).withColumn(
+            "column_type", F.lit("str")).write.mode("overwrite").parquet(f"{scratch}/field_layout.parquet")
+        assert len(Landing(spark, scratch).layout("draft")) == count
