@@ -171,6 +171,50 @@ def report_malformed_rule_cells(rules: DataFrame) -> DataFrame:
         "region_country_code", "rule_id", "valid_from", "criterion", "cell")
 
 
+def unevaluable_criteria(rules: DataFrame, family: str, columns: list[str]) -> DataFrame:
+    """Criterion cells bound to a transaction column that is not among
+    ``columns``.  A rule holding one never matches a transaction of the family."""
+    absent = [(crit, column) for crit, column in bindings(family) if column not in columns]
+    binding = rules.sparkSession.createDataFrame(
+        absent, "criterion string, transaction_column string")
+    return normalize_rule_criteria(rules).join(F.broadcast(binding), "criterion").select(
+        F.lit(family).alias("family"), "region_country_code", "rule_id", "valid_from",
+        "criterion", "transaction_column", "cell")
+
+
+def shadowed_fee_rules(rules: DataFrame, dates: DataFrame, date_bound: int) -> DataFrame:
+    """Rule versions that can never win on a date, with the lowest rule id that
+    wins instead: file_processing_date, region_country_code, rule_id,
+    valid_from, shadowed_by.
+
+    A rule shadows another of its code when its id is lower, both are in force
+    and each of its criteria is also one of the other's, with an equal cell.
+    Rules are compared once for all dates on which both are in force; the sheet
+    has a fixed size, and only rules of one code meet.
+    """
+    cells = [F.concat(F.lit(f"{c}="), C.normalize_cell(F.col(c).cast("string")))
+             for c in EVALUATED_CRITERIA]
+    versions = rules.where(F.col("rule_id").isNotNull() & F.col("valid_from").isNotNull()).select(
+        "region_country_code", "rule_id", "valid_from", "valid_until",
+        F.array_compact(F.array(*cells)).alias("criteria")).distinct()
+    lower = versions.select("region_country_code", *[
+        F.col(c).alias(f"lower_{c}") for c in ("rule_id", "valid_from", "valid_until", "criteria")])
+    pairs = versions.join(lower, "region_country_code").where(
+        (F.col("lower_rule_id") < F.col("rule_id"))
+        & (F.size(F.array_except("lower_criteria", "criteria")) == 0)
+    ).groupBy(
+        "region_country_code", "rule_id", "valid_from",
+        F.greatest("valid_from", "lower_valid_from").alias("since"),
+        F.least("valid_until", "lower_valid_until").alias("until"),
+    ).agg(F.min("lower_rule_id").alias("lower_rule_id"))
+    date = F.col("file_processing_date")
+    return pairs.join(
+        broadcast_if_bounded(dates, date_bound),
+        (F.col("since") <= date) & (F.col("until").isNull() | (F.col("until") >= date)),
+    ).groupBy("file_processing_date", "region_country_code", "rule_id", "valid_from").agg(
+        F.min("lower_rule_id").alias("shadowed_by"))
+
+
 # ---------------------------------------------------------------- rule sets
 
 def _rule_key(df: DataFrame) -> Column:
@@ -229,30 +273,28 @@ CRIT_TYPE = (f"struct<idx:int,kind:string,l:{C.LIST_TYPE},n:{C.NUMERIC_TYPE},"
 
 def value_array(tx: DataFrame, family: str, ignore_case: bool = False) -> Column:
     """Each bound criterion's transaction value, in binding order: v (list
-    text), iv (its canonical integer) and x (numeric value).
+    text), iv (its canonical integer), x (numeric value) and known (whether
+    the transactions have the column at all).
 
     Rule cells are upper-cased, values are not, so by default a lower-case
     value (such as ``Acquiring``) never equals a token; ``ignore_case``
     upper-cases list values too.
     """
+    present = set(tx.columns)
     items = []
     for crit, column in bindings(family):
         kind = C.criterion_kind(crit)
-        value = col(column) if column in tx.columns else F.lit(None).cast("string")
+        known = column in present
+        value = col(column) if known else F.lit(None).cast("string")
+        text, number = F.lit(None).cast("string"), F.lit(None).cast("double")
         if kind == "numeric":
-            items.append(F.struct(F.lit(None).cast("string").alias("v"),
-                                  F.lit(None).cast("long").alias("iv"),
-                                  value.cast("double").alias("x")))
+            number = value.cast("double")
         elif kind == "list":
             text = C.list_value(value, column in C.SPACE_PRESERVING_COLUMNS)
             if ignore_case:
                 text = F.upper(text)
-            items.append(F.struct(text.alias("v"), C.integer_of(text).alias("iv"),
-                                  F.lit(None).cast("double").alias("x")))
-        else:
-            items.append(F.struct(F.lit(None).cast("string").alias("v"),
-                                  F.lit(None).cast("long").alias("iv"),
-                                  F.lit(None).cast("double").alias("x")))
+        items.append(F.struct(text.alias("v"), C.integer_of(text).alias("iv"),
+                              number.alias("x"), F.lit(known).alias("known")))
     return F.array(*items)
 
 
@@ -268,9 +310,10 @@ def _in_ranges_sql(ranges: str, iv: str) -> str:
 
 
 # Test of one parsed criterion ``c`` against the transaction's value array
-# ``vals``, source amount, source currency and the day's rate map.
+# ``vals``, source amount, source currency and the day's rate map.  A criterion
+# on a column that the transactions lack cannot be evaluated and never holds.
 CRITERION_TEST_SQL = (
-    "CASE c.kind WHEN 'list' THEN coalesce(c.l.ok, false) AND "
+    "vals[c.idx].known AND CASE c.kind WHEN 'list' THEN coalesce(c.l.ok, false) AND "
     "(size(c.l.inc) + size(c.l.inc_rng) = 0 "
     " OR coalesce(array_contains(c.l.inc, vals[c.idx].v), false) "
     f" OR {_in_ranges_sql('c.l.inc_rng', 'vals[c.idx].iv')}) "

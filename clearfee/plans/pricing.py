@@ -51,6 +51,25 @@ def report_malformed_rule_cells(spark: SparkSession, root: str) -> DataFrame:
     return RULES.report_malformed_rule_cells(Landing(spark, root).table("fee_rule"))
 
 
+def unevaluable_rule_criteria(spark: SparkSession, root: str) -> DataFrame:
+    """Criteria that test a column the transactions do not have, per family.
+
+    Their rules never match, so each row is a rule to correct before pricing.
+    """
+    land = Landing(spark, root)
+    return _union([
+        RULES.unevaluable_criteria(land.table("fee_rule"), f, land.calculated(f).columns)
+        for f in FAMILIES
+    ])
+
+
+def shadowed_fee_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Rules that can never win, because a rule with a lower id matches
+    everything they match, per file date."""
+    land = Landing(spark, root)
+    return RULES.shadowed_fee_rules(land.table("fee_rule"), land.dates, land.control_rows)
+
+
 def rebuild_rule_index(spark: SparkSession, root: str) -> DataFrame:
     """Criteria of the rule codes a batch uses, bound to each family's
     transaction columns: family, region_country_code, rule_id, valid_from,

@@ -582,6 +582,61 @@ FROM typed t LEFT JOIN transaction_type tt
   ON tt.business_transaction_type_id = CAST(t.business_transaction_type AS VARCHAR)
 """
 
+NET_CLEARING_POSITION_SQL = f"""WITH {DRAFT_WIDE_CTE},
+modes AS ({BUSINESS_MODE_SQL}),
+codes AS ({SMS_TRANSACTION_TYPE_SQL}),
+tx AS (
+  SELECT 'draft' AS family, client_id, file_id, record, fd, draft_code AS code,
+    source_amount AS amount, source_currency_code AS currency_numeric
+  FROM drafts
+  UNION ALL
+  SELECT 'sms', client_id, file_id, record, fd, transaction_code_sms, draft_amount,
+    draft_currency_code
+  FROM messages JOIN codes USING (client_id, file_id, record)
+),
+sided AS (
+  SELECT client_id, fd, currency_numeric, amount,
+    CASE WHEN code IN ('05', '07', '26') THEN 1 ELSE -1 END
+      * CASE WHEN business_mode = 'Acquiring' THEN 1 ELSE -1 END AS side
+  FROM tx JOIN modes USING (family, client_id, file_id, record)
+  WHERE code IN ('05', '06', '07', '25', '26', '27') AND business_mode <> ''
+    AND amount IS NOT NULL AND fd IS NOT NULL
+)
+SELECT client_id, fd AS file_processing_date, currency_numeric, count(*) AS records,
+  coalesce(sum(amount) FILTER (WHERE side = 1), 0) AS owed_to_client,
+  coalesce(sum(amount) FILTER (WHERE side = -1), 0) AS owed_by_client,
+  sum(amount * side) AS net_amount
+FROM sided GROUP BY client_id, fd, currency_numeric
+"""
+
+# ---------------------------------------------------------------- stored files
+
+STORED_FILE_RECONCILIATION_SQL = f"""WITH {RECORDS_CTE},
+expected AS (
+  SELECT file_id, 'draft' AS type_record, record FROM draft_records
+  UNION ALL SELECT file_id, 'sms', record FROM sms_records
+  UNION ALL SELECT file_id, 'vss_' || vss_type, record FROM vss_records
+),
+stored AS (
+  SELECT file_id, type_record, record, count(*) AS n FROM stored_record
+  GROUP BY file_id, type_record, record
+),
+counts AS (
+  SELECT file_id, type_record, count(e.record) AS expected_records,
+    count(s.record) AS stored_records,
+    count(*) FILTER (WHERE s.record IS NULL) AS missing_records,
+    count(*) FILTER (WHERE e.record IS NULL) AS extra_records,
+    coalesce(sum(s.n), 0) - count(s.record) AS repeated_rows
+  FROM expected e FULL JOIN stored s USING (file_id, type_record, record)
+  GROUP BY file_id, type_record
+),
+landed AS (SELECT file_id, min(client_id) AS client_id FROM landing_line GROUP BY file_id),
+held AS (SELECT file_id, min(client_id) AS client_id FROM stored_record GROUP BY file_id)
+SELECT c.*, coalesce(l.client_id, h.client_id) AS client_id,
+  missing_records = 0 AND extra_records = 0 AND repeated_rows = 0 AS complete
+FROM counts c LEFT JOIN landed l USING (file_id) LEFT JOIN held h USING (file_id)
+"""
+
 # ---------------------------------------------------------------- account ranges
 
 RESOLVE_ACCOUNT_RANGES_SQL = f"""WITH {RANGES_CTE}
@@ -751,6 +806,31 @@ criteria AS (
 
 NORMALIZE_RULE_CRITERIA_SQL = f"WITH {CRITERIA_CTE}\nSELECT * FROM criteria"
 
+_CELL_LIST = ",\n      ".join(
+    f"CASE WHEN upper(replace({c}, ' ', '')) NOT IN ('', 'NAN', 'NONE') "
+    f"THEN '{c}=' || upper(replace({c}, ' ', '')) END" for c in EVALUATED_CRITERIA)
+
+SHADOWED_FEE_RULES_SQL = f"""WITH versions AS (
+  SELECT DISTINCT region_country_code, rule_id, valid_from, valid_until,
+    list_filter([
+      {_CELL_LIST}], lambda x: x IS NOT NULL) AS cells
+  FROM fee_rule
+),
+dates AS (
+  SELECT DISTINCT file_processing_date FROM file_control WHERE file_processing_date IS NOT NULL
+),
+active AS (
+  SELECT * FROM dates JOIN versions ON valid_from <= file_processing_date
+    AND (valid_until IS NULL OR valid_until >= file_processing_date)
+)
+SELECT b.file_processing_date, b.region_country_code, b.rule_id, b.valid_from,
+  min(a.rule_id) AS shadowed_by
+FROM active b JOIN active a ON a.file_processing_date = b.file_processing_date
+  AND a.region_country_code = b.region_country_code AND a.rule_id < b.rule_id
+  AND list_has_all(b.cells, a.cells)
+GROUP BY b.file_processing_date, b.region_country_code, b.rule_id, b.valid_from
+"""
+
 _NUM = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)"
 _NUMERIC_FORM = (rf"((<=|>=|==|!=|<|>|=){_NUM}|([0-9]+\.?[0-9]*|\.[0-9]+)"
                  rf"|BETWEEN{_NUM}AND{_NUM})")

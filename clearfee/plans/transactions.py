@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clearfee.functions.text import card_key, is_blank
@@ -28,6 +28,12 @@ CARD = {"draft": "account_number", "sms": "card_number"}
 MERCHANT_COUNTRY = {"draft": "merchant_country_code", "sms": "card_acceptor_country"}
 AUTH_CODE = {"draft": "authorization_code", "sms": "authorization_id_resp._code"}
 SOURCE_CURRENCY = {"draft": "source_currency_code", "sms": "draft_currency_code"}
+AMOUNT = {"draft": "source_amount", "sms": "draft_amount"}
+
+# Draft codes whose amount an acquirer is owed, and those whose amount it owes.
+ACQUIRER_OWED_CODES = ("05", "07", "26")
+ACQUIRER_OWING_CODES = ("06", "25", "27")
+POSITION_DECIMAL = "decimal(28,2)"
 
 # Range attributes the card lookup reports.
 LOOKUP_ATTRIBUTES = ("ardef_country", "country", "region", "account_funding_source", "product_id")
@@ -143,17 +149,56 @@ def draft_transaction_type(spark: SparkSession, root: str) -> DataFrame:
         *RECORD_KEY, "business_transaction_type", "transaction_class", "reversal_indicator")
 
 
-def sms_transaction_type(spark: SparkSession, root: str) -> DataFrame:
-    """Business type, reversal flag and draft-style code of messages."""
-    land = Landing(spark, root)
+def _coded_messages(land: Landing, *keep: Column) -> DataFrame:
+    """Messages with business type, reversal flag and draft-style code, and
+    the columns ``keep`` of the typed messages."""
     typed = land.typed("sms").select(
-        *RECORD_KEY, E.sms_transaction_type().alias("business_transaction_type"),
+        *RECORD_KEY, *keep, E.sms_transaction_type().alias("business_transaction_type"),
         E.reversal_indicator("sms").cast("int").alias("reversal_indicator"))
     classed = E.attach_transaction_class(typed, land.table("transaction_type"))
-    return classed.select(
-        *RECORD_KEY, "business_transaction_type", "reversal_indicator",
-        E.transaction_code_sms(F.col("transaction_class"), F.col("reversal_indicator"))
-        .alias("transaction_code_sms"))
+    return classed.withColumn("transaction_code_sms", E.transaction_code_sms(
+        F.col("transaction_class"), F.col("reversal_indicator"))).drop("transaction_class")
+
+
+def sms_transaction_type(spark: SparkSession, root: str) -> DataFrame:
+    """Business type, reversal flag and draft-style code of messages."""
+    return _coded_messages(Landing(spark, root))
+
+
+def net_clearing_position(spark: SparkSession, root: str) -> DataFrame:
+    """What each client is owed and owes per processing date and currency.
+
+    An acquirer is owed purchases, cash and reversed credits and owes credits,
+    reversed purchases and reversed cash; for an issuer it is the other way
+    round.  Records without an amount, with another code or mode, or of
+    unregistered files are left out.
+    """
+    land = Landing(spark, root)
+
+    def common(family: str) -> list[Column]:
+        return [F.col("file_processing_date"), E.business_mode(family).alias("mode"),
+                col(AMOUNT[family]).alias("amount"),
+                col(SOURCE_CURRENCY[family]).alias("currency_numeric")]
+
+    drafts = land.typed("draft").select("client_id", F.col("draft_code").alias("code"),
+                                        *common("draft"))
+    messages = _coded_messages(land, *common("sms")).withColumnRenamed(
+        "transaction_code_sms", "code").select(*drafts.columns)
+    acquirer_gains = F.col("code").isin(*ACQUIRER_OWED_CODES)
+    owed = acquirer_gains == (F.col("mode") == "Acquiring")
+    rows = drafts.unionByName(messages).where(
+        F.col("file_processing_date").isNotNull() & F.col("amount").isNotNull()
+        & F.col("mode").isin("Acquiring", "Issuing")
+        & F.col("code").isin(*ACQUIRER_OWED_CODES, *ACQUIRER_OWING_CODES))
+    nothing = F.lit(0).cast(POSITION_DECIMAL)
+    sums = rows.groupBy("client_id", "file_processing_date", "currency_numeric").agg(
+        F.count("*").alias("records"),
+        F.coalesce(F.sum(F.when(owed, F.col("amount"))).cast(POSITION_DECIMAL), nothing)
+        .alias("owed_to_client"),
+        F.coalesce(F.sum(F.when(~owed, F.col("amount"))).cast(POSITION_DECIMAL), nothing)
+        .alias("owed_by_client"))
+    return sums.withColumn("net_amount", (F.col("owed_to_client") - F.col("owed_by_client"))
+                           .cast(POSITION_DECIMAL))
 
 
 # ---------------------------------------------------------------- account ranges

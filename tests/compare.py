@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ("landing_line", "file_control", "client", "country", "currency", "transaction_type",
-          "field_layout", "account_range", "fee_rule", "fx_rate")
+          "field_layout", "account_range", "fee_rule", "fx_rate", "stored_record")
 
 
 def duck_connection(root: str) -> duckdb.DuckDBPyConnection:

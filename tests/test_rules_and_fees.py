@@ -87,6 +87,25 @@ def test_a_malformed_list_cell_never_matches(spark):
     assert [out[i]["interchange_rule_id"] for i in (1, 2)] == [-1, -1]
 
 
+def test_a_criterion_without_a_transaction_column_never_matches(spark):
+    rules = [rule(1, usage_code="1"), rule(2, usage_code="NOT:1"), rule(3, surcharge_amount="!=5"),
+             rule(4, merchant_category_code="5411")]
+    assert assign(spark, rules, [tx(1)])[1]["interchange_rule_id"] == 4
+    columns = spark.createDataFrame([tx(1)], TX_SCHEMA).columns
+    found = RULES.unevaluable_criteria(spark.createDataFrame(rules, RULE_SCHEMA), "draft", columns)
+    assert sorted((r["rule_id"], r["transaction_column"]) for r in found.collect()) == [
+        (1, "usage_code"), (2, "usage_code"), (3, "surcharge_amount")]
+
+
+def test_a_rule_is_shadowed_by_the_lowest_id_that_matches_all_it_matches(spark):
+    rules = [rule(1, usage_code="1", valid_until=dt.date(2025, 6, 30)), rule(2, usage_code="1"),
+             rule(3, usage_code="1", pos_entry_mode="01"), rule(4, pos_entry_mode="01"),
+             rule(5, code="PE", usage_code="1")]
+    dates = spark.createDataFrame([(D,)], "file_processing_date date")
+    found = RULES.shadowed_fee_rules(spark.createDataFrame(rules, RULE_SCHEMA), dates, 1)
+    assert [(r["rule_id"], r["shadowed_by"]) for r in found.collect()] == [(3, 2)]
+
+
 def test_negative_tokens_pass_null_values(spark):
     rules = [rule(1, transaction_code="NOT:A,NOT:B")]
     out = assign(spark, rules, [tx(1, code="A"), tx(2, code="C"), tx(3, code=None)])

@@ -126,6 +126,16 @@ def test_append_rows_fills_missing_columns_with_null(spark):
     assert out.where(F.col("file_id") == "F" * 32).first()["brand_id"] is None
 
 
+def test_a_run_without_rows_empties_its_files_only(spark, scratch):
+    rows = spark.createDataFrame([("A", 1), ("B", 2)], "file_id string, record long")
+    for name, first, left in (("stored", rows, ["B"]), ("never", rows.limit(0), [])):
+        path = f"{scratch}/{name}"
+        snapshots.write_file_snapshot(first, path, ("file_id",), rows)
+        assert snapshots.read_file_snapshots(spark, path).count() == first.count()
+        snapshots.write_file_snapshot(rows.limit(0), path, ("file_id",), rows.where("file_id = 'A'"))
+        assert [r["file_id"] for r in snapshots.read_file_snapshots(spark, path).collect()] == left
+
+
 def test_an_emptied_table_is_read_as_empty(spark, scratch):
     path = f"{scratch}/emptied"
     snapshots.write_snapshot(spark.range(2), path)
