@@ -18,6 +18,9 @@ from __future__ import annotations
 
 import json
 import os
+import re
+import sys
+import unicodedata
 import uuid
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -32,27 +35,58 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from clearfee.llm.batches import limit_batches
-from clearfee.llm.segments import LONGEST_REMEMBERED, MOST_REMEMBERED, segments
+from clearfee.llm.segments import LONGEST_REMEMBERED, MOST_REMEMBERED
 from clearfee.session import shared_folder
 from clearfee.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
 
-# Marks that often end a word, and the line break.
-MARKS = ".,;:!?\n"
+# White space as Unicode defines it, which the split pattern below relies on.
+SPACE = r"\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 PART_SCHEMA = "part int, name string, n_docs long, n_tokens long"
 MANIFEST_SCHEMA = f"{PART_SCHEMA}, base long, width int"
 DOCUMENT_SCHEMA = "doc_id long, start long, token_ids binary"
 
 
+def split_pattern() -> re.Pattern:
+    """The split pattern of the ByteLevel pre-tokenizer, for the module ``re``.
+
+    That module has no classes for letters and numbers, but one for both; the
+    numbers that are not decimal digits are listed here.  Such a long class is
+    slow, so runs of Latin letters or common digits are tried first.
+    """
+    numbers = "".join(c for c in map(chr, range(sys.maxunicode + 1))
+                      if unicodedata.category(c) in ("Nl", "No"))
+    return re.compile(r"\x20?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u02af]++(?![^\W\d_])"
+                      r"|'(?:[stmd]|re|ve|ll)|\x20?[0-9]++(?!\w)"
+                      rf"|\x20?(?:[^\w{SPACE}]++|_)++"
+                      rf"|(?=\x20?\w)\x20?(?:[^\W\d_{numbers}]+|[\d{numbers}]+)"
+                      rf"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+
+
+def byte_letters() -> dict[int, int]:
+    """The letter that byte-level vocabularies write for each byte: printable
+    bytes stand for themselves, the others for the letters from 256 on.
+
+    The byte 255 does not occur in UTF-8 and becomes a line break, which no
+    letter is, so it can separate words.
+    """
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [byte for byte in range(256) if byte not in printable]
+    return {byte: 256 + i for i, byte in enumerate(others)} | {255: ord("\n")}
+
+
+BYTE_LETTERS = byte_letters()
+
+
 class Encoder(dict):
-    """Encodes texts with a tokenizer; as a dict, remembers the ids of short stretches.
+    """Encodes texts with a tokenizer; as a dict, remembers the ids of short matches
+    of the split pattern.
 
-    Stretches that a batch needs for the first time are encoded together: a
-    token that begins with the space marks where each one starts.  Vocabularies
-    that do not cut texts before spaces encode whole texts instead.
+    The tokenizer's model merges each match once, whatever stands beside it.
+    Vocabularies that cut texts in other ways encode whole texts instead.
     """
 
     def __init__(self, definition: str) -> None:
@@ -63,62 +97,39 @@ class Encoder(dict):
         setup = json.loads(definition)
         first = setup.get("pre_tokenizer") or {}
         self.cuts = (setup.get("normalizer") is None and first.get("type") == "ByteLevel"
-                     and first.get("use_regex", True) and not first.get("add_prefix_space"))
-        vocabulary = self.tokenizer.get_vocab()
-        self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.spaced[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
-        self.openers: dict[str, bytes] = {}
-        self.marks = dict(zip(MARKS, (ids.tobytes() for ids in self.whole(list(MARKS)))))
+                     and first.get("use_regex", True) and not first.get("add_prefix_space")
+                     and all(token["special"] for token in setup.get("added_tokens", [])))
+        self.split = split_pattern().findall
+        self.model = self.tokenizer.model
+        largest = max(self.tokenizer.get_vocab().values())
+        self.raw = [np.array(i, self.dtype).tobytes() for i in range(largest + 1)]
 
     def whole(self, texts: list[str]) -> list[np.ndarray]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, self.dtype) for x in found]
 
-    def learn(self, wanted: set[str]) -> None:
-        """Encode the stretches not known yet.
+    def merge(self, matches: list[str]) -> Iterator[bytes]:
+        """Ids of single matches of the split pattern."""
+        raw, tokenize = self.raw, self.model.tokenize
+        spelled = b"\xff".join(map(str.encode, matches)).decode("latin-1").translate(BYTE_LETTERS)
+        for match in spelled.split("\n"):
+            yield b"".join([raw[token.id] for token in tokenize(match)])
 
-        Letters and a mark after them are separate matches of the split pattern,
-        so a word is encoded once, whatever mark follows it.
-        """
-        new = [s for s in wanted if s and s not in self and len(s) <= LONGEST_REMEMBERED]
-        if len(self) + len(new) > MOST_REMEMBERED:
-            self.clear()
-            self.openers.clear()
-            new = [s for s in wanted if s and len(s) <= LONGEST_REMEMBERED]
-        # A single line break between two words is a match of its own.
-        broken = [s for s in new if s.count("\n") == 1 and s[-1] != "\n"
-                  and sum(map(str.isspace, s)) == 1]
-        ends = {end for s in broken if (end := s[:s.index("\n")]) not in self}
-        unseen = list({s[s.index("\n") + 1:] for s in broken}.difference(self.openers))
-        self.openers.update(zip(unseen, (ids.tobytes() for ids in self.whole(unseen))))
-        plain = ends.union(s for s in new if not any(map(str.isspace, s)))
-        marked = [s for s in plain if s[-1] in self.marks and s[:-1].isalpha()]
-        words = plain.difference(marked)
-        words.update(s[:-1] for s in marked if s[:-1] not in self)
-        words = list(words)
-        ids = self.whole(["".join([f" {s}" for s in words])])[0]
-        starts = np.flatnonzero(self.spaced[ids])
-        if len(starts) == len(words):
-            raw, at = ids.tobytes(), (starts * self.dtype.itemsize).tolist()
-            self.update((s, raw[a:b]) for s, a, b in zip(words, at, [*at[1:], len(raw)]))
-            self.update((s, self[s[:-1]] + self.marks[s[-1]]) for s in marked)
-        for s in broken:
-            end, _, opener = s.partition("\n")
-            self[s] = self[end] + self.marks["\n"] + self.openers[opener]
-
-    def __missing__(self, segment: str) -> bytes:
-        return self.whole([f" {segment}"])[0].tobytes()
+    def __missing__(self, match: str) -> bytes:
+        return next(self.merge([match]))
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Ids of each text as flat integers."""
         if not self.cuts:
             yield from (ids.tobytes() for ids in self.whole(texts))
             return
-        cut = [segments(t) for t in texts]
-        self.learn(set().union(*(c[1:] for c in cut)))
-        firsts = self.whole([c[0] for c in cut])
-        for first, (_, *others) in zip(firsts, cut):
-            yield first.tobytes() + b"".join(map(self.__getitem__, others))
+        if len(self) > MOST_REMEMBERED:
+            self.clear()
+        cut = [self.split(t) for t in texts]
+        new = [m for m in set().union(*cut) if m not in self and len(m) <= LONGEST_REMEMBERED]
+        self.update(zip(new, self.merge(new)))
+        for matches in cut:
+            yield b"".join(map(self.__getitem__, matches))
 
 
 @lru_cache(maxsize=1)

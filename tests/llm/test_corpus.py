@@ -87,6 +87,17 @@ def test_token_files_read_back_as_written(spark):
         start += len(ids)
 
 
+def test_odd_characters_are_cut_as_the_library_does():
+    """Texts made up of letters, numbers, marks and white space of many kinds."""
+    rng = random.Random(11)
+    signs = [*"abZéß'stl.,_-09²½Ⅷ٣ひ漢e\u0301\u200d😀\x00\x1c\x85\xa0\u3000\t\r\n", " ", " ", " "]
+    texts = ["".join(rng.choices(signs, k=rng.randint(0, 60))) for _ in range(5_000)]
+    texts += ["".join(chr(rng.randrange(0xD800)) for _ in range(40)) for _ in range(1_000)]
+    encoder = token_files.Encoder(token_files.read_tokenizer())
+    assert encoder.cuts
+    assert list(encoder.encode(texts)) == [ids.tobytes() for ids in encoder.whole(texts)]
+
+
 def repeated(texts, length):
     count = Counter(t[i:i + length] for t in texts for i in range(len(t) - length + 1))
     for text in texts:
