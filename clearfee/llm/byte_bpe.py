@@ -27,28 +27,18 @@ from functools import lru_cache
 from struct import pack
 
 import numpy as np
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField
 
 from clearfee.llm.batches import map_texts
-from clearfee.llm.segments import LONGEST_REMEMBERED, segments
+from clearfee.llm.split_pattern import LONGEST_REMEMBERED, MOST_REMEMBERED, split_pattern
 from clearfee.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
-# The split pattern published with the rank files.
-SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
-                 r"| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-
-# Marks that often end a word.
-MARKS = frozenset(".,;:!?")
-
-# Stretches and states a worker keeps before it starts afresh; together with
-# the longest stretch they bound its memory.
-MOST_REMEMBERED = 700_000
-MOST_STATES = 200_000
+# States a worker keeps before it starts afresh, which bounds their memory.
+MOST_STATES = 100_000
 
 # Tokens decoded in one step of the streaming decoder.
 DECODE_CHUNK = 65_536
@@ -160,32 +150,24 @@ class Transducer:
 
 
 class Encoder(dict):
-    """Encodes texts; as a dict, remembers the ids of short stretches."""
+    """Encodes texts; as a dict, remembers the ids of short matches of the split pattern."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         super().__init__()
         self.transducer = Transducer(ranks)
-        self.split = regex.compile(SPLIT_PATTERN).findall
-
-    def stretch(self, text: str) -> bytes:
-        return b"".join([self.transducer.encode(piece.encode()) for piece in self.split(text)])
-
-    def __missing__(self, segment: str) -> bytes:
-        if segment and segment[-1] in MARKS and segment[:-1].isalpha():
-            # Letters and a mark after them are separate matches.
-            ids = self[segment[:-1]] + self.transducer.encode(segment[-1].encode())
-        else:
-            ids = self.stretch(" " + segment)
-        if len(segment) <= LONGEST_REMEMBERED:
+        self.split = split_pattern().findall
+
+    def __missing__(self, match: str) -> bytes:
+        ids = self.transducer.encode(match.encode())
+        if len(match) <= LONGEST_REMEMBERED:
             if len(self) >= MOST_REMEMBERED:
                 self.clear()
-            self[segment] = ids
+            self[match] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text, as little-endian unsigned 32-bit integers."""
-        first, *others = segments(text)
-        return self.stretch(first) + b"".join(map(self.__getitem__, others))
+        return b"".join(map(self.__getitem__, self.split(text)))
 
 
 def stream_text(chunks: Iterable[bytes]) -> Iterator[str]:

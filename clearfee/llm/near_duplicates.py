@@ -38,10 +38,12 @@ from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField
 
 from clearfee.llm.batches import map_texts
 from clearfee.llm.components import connected_components
-from clearfee.llm.segments import MOST_REMEMBERED
 from clearfee.session import ensure_checkpoint_dir
 from clearfee.sources.tables import read_table
 
+# Distinct words whose hashes a worker remembers, which bounds its memory.
+MOST_REMEMBERED = 1_000_000
+
 COORDINATES = 32
 MISS_CHANCE = 1e-5
 

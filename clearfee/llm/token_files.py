@@ -18,9 +18,6 @@ from __future__ import annotations
 
 import json
 import os
-import re
-import sys
-import unicodedata
 import uuid
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -35,37 +32,18 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from clearfee.llm.batches import limit_batches
-from clearfee.llm.segments import LONGEST_REMEMBERED, MOST_REMEMBERED
+from clearfee.llm.split_pattern import LONGEST_REMEMBERED, MOST_REMEMBERED, split_pattern
 from clearfee.session import shared_folder
 from clearfee.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
 
-# White space as Unicode defines it, which the split pattern below relies on.
-SPACE = r"\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-
 PART_SCHEMA = "part int, name string, n_docs long, n_tokens long"
 MANIFEST_SCHEMA = f"{PART_SCHEMA}, base long, width int"
 DOCUMENT_SCHEMA = "doc_id long, start long, token_ids binary"
 
 
-def split_pattern() -> re.Pattern:
-    """The split pattern of the ByteLevel pre-tokenizer, for the module ``re``.
-
-    That module has no classes for letters and numbers, but one for both; the
-    numbers that are not decimal digits are listed here.  Such a long class is
-    slow, so runs of Latin letters or common digits are tried first.
-    """
-    numbers = "".join(c for c in map(chr, range(sys.maxunicode + 1))
-                      if unicodedata.category(c) in ("Nl", "No"))
-    return re.compile(r"\x20?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u02af]++(?![^\W\d_])"
-                      r"|'(?:[stmd]|re|ve|ll)|\x20?[0-9]++(?!\w)"
-                      rf"|\x20?(?:[^\w{SPACE}]++|_)++"
-                      rf"|(?=\x20?\w)\x20?(?:[^\W\d_{numbers}]+|[\d{numbers}]+)"
-                      rf"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-
-
 def byte_letters() -> dict[int, int]:
     """The letter that byte-level vocabularies write for each byte: printable
     bytes stand for themselves, the others for the letters from 256 on.
