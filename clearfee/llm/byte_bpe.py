@@ -38,7 +38,7 @@ from clearfee.sources.tables import read_table
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 # States a worker keeps before it starts afresh, which bounds their memory.
-MOST_STATES = 100_000
+MOST_STATES = 300_000
 
 # Tokens decoded in one step of the streaming decoder.
 DECODE_CHUNK = 65_536
