@@ -33,6 +33,9 @@ from clearfee.llm import (
 from clearfee.llm.components import connected_components
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
+# The split pattern published with the rank files.
+SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
+                 r"| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Columns named like results must not disturb them.
 SCHEMA = "doc_id long, text string, source string, id int, n_words int, start string, chars int, kept int"
 
@@ -60,7 +63,7 @@ def collected(frame, key="doc_id"):
 
 def test_bpe_matches_the_library_and_decodes_to_the_text(spark):
     ranks = byte_bpe.read_rank_file()
-    library = tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT_PATTERN, special_tokens={},
+    library = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, special_tokens={},
                                 mergeable_ranks=byte_bpe.read_ranks(ranks))
     encoded = byte_bpe.encode_texts(rows(spark), ranks)
     got = collected(byte_bpe.decode_tokens(encoded, ranks, ["doc_id", "token_ids"]))
