@@ -4,9 +4,9 @@ A page's parser events are cut into lines at block elements.  A line's density
 is its characters per tag; smoothing the densities with a Gaussian lets short
 lines count with their neighbours, and two clusters of the smoothed densities
 (two-means) separate content from the rest.  The content region is the
-innermost element that holds most of the characters of the dense lines, and an
-``article`` or ``main`` element is preferred.  Everything in the region belongs
-to the text, short lines too, except for what the page itself marks as
+innermost element that holds most of the characters of the dense lines.  Where
+``article`` and ``main`` elements hold as much of them, those with dense lines
+give the region its borders.  Everything in the region belongs to the text, short lines too, except for what the page itself marks as
 something else: menus, headers, footers, sidebars, notices, adverts, forms,
 scripts, styles and reader comments.
 
@@ -47,7 +47,7 @@ INLINE_TAGS = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLE_TAGS = frozenset(("article", "main"))
 # Elements that can hold a whole article; others hold a line or a list.
-HOLDER_TAGS = frozenset(("page", "html", "body", "div", "section", "center", "td"))
+HOLDER_TAGS = ARTICLE_TAGS | {"page", "html", "body", "div", "section", "center", "td"}
 
 # Standard deviation of the smoothing in lines, and the share of the dense
 # lines' characters that the content region must hold.
@@ -118,10 +118,11 @@ class Lines(HTMLParser):
 
 def dense(lines: list[tuple[str, int, tuple[int, ...]]]) -> np.ndarray:
     """Mask of the lines whose smoothed density is in the upper of two clusters."""
-    density = np.array([len(text) / (tags + 1) for text, tags, _ in lines])
+    # On a log scale one very long line does not make all others sparse.
+    density = np.log([len(text) / (tags + 1) for text, tags, _ in lines])
     reach = np.arange(-3, 4)
     kernel = np.exp(-0.5 * (reach / SMOOTHING) ** 2)
-    smooth = np.convolve(np.pad(density, 3), kernel / kernel.sum(), "valid")
+    smooth = np.convolve(np.pad(density, 3, "edge"), kernel / kernel.sum(), "valid")
     low, high = smooth.min(), smooth.max()
     for _ in range(20):
         upper = smooth >= (low + high) / 2
@@ -131,30 +132,34 @@ def dense(lines: list[tuple[str, int, tuple[int, ...]]]) -> np.ndarray:
     return smooth >= (low + high) / 2
 
 
+def choose_region(lines: list[tuple[str, int, tuple[int, ...]]], tags: dict[int, str]) -> list[str]:
+    """The texts of the lines in the content region."""
+    inside: dict[int, int] = {}
+    total = 0
+    for (text, _, path), counts in zip(lines, dense(lines)):
+        if counts:
+            total += len(text)
+            for number in path:
+                inside[number] = inside.get(number, 0) + len(text)
+    core = max(n for n, chars in inside.items()
+               if chars >= REGION_SHARE * total and tags[n] in HOLDER_TAGS)
+    # Nested ones belong to the outermost, and a page can hold several.
+    outermost = {next((n for n in path if tags[n] in ARTICLE_TAGS), None) for _, _, path in lines}
+    articles = {n for n in outermost if n in inside}
+    marked = sum(inside[n] for n in articles) >= REGION_SHARE * total
+    region = articles if marked else {core}
+    # An article without a dense line is a card that leads to another page.
+    return [text for text, _, path in lines if region.intersection(path)
+            and all(n in inside or tags[n] != "article" for n in path)]
+
+
 def extract(html: str) -> str:
     """The main text of one page."""
     parser = Lines()
     parser.feed(html)
     parser.close()
     parser.end_line()
-    lines = parser.lines
-    if not lines:
-        return ""
-    inside: dict[int, int] = {}
-    for (text, _, path), counts in zip(lines, dense(lines)):
-        for number in path if counts else ():
-            inside[number] = inside.get(number, 0) + len(text)
-    articles = [n for n in {n for _, _, path in lines for n in path}
-                if parser.tags[n] in ARTICLE_TAGS]
-    if articles:
-        # Nested ones belong to the outermost, and a page can hold several.
-        region = set(articles)
-    else:
-        total = max(inside.values())
-        holders = [n for n, chars in inside.items() if chars >= REGION_SHARE * total
-                   and parser.tags[n] in HOLDER_TAGS]
-        region = {max(holders)}
-    return " ".join(text for text, _, path in lines if region.intersection(path))
+    return " ".join(choose_region(parser.lines, parser.tags)) if parser.lines else ""
 
 
 def extract_main_text(pages: DataFrame, html: str = "html",

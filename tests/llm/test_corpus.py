@@ -247,6 +247,15 @@ def test_main_text_without_the_rest(wrap):
     assert main_text.extract("") == main_text.extract("<p></b><script>x") == ""
 
 
+def test_dense_text_chooses_the_region_and_articles_only_its_borders():
+    story = "".join(f"<p>{words(i, 60)}</p>" for i in range(5))
+    text = " ".join(words(i, 60) for i in range(5))
+    cards = "<article><a href=/a>Other news</a></article><article><a href=/b>More</a></article>" * 3
+    assert main_text.extract(f"<div><h1>Title</h1>{story}</div><div>{cards}</div>") == f"Title {text}"
+    assert main_text.extract(f"<main><h1>Title</h1><div>{story}</div>{cards}</main>") == f"Title {text}"
+    assert main_text.extract(f"<article>{story}</article><article>{story}</article>{cards}") == f"{text} {text}"
+
+
 def test_empty_tables(spark):
     none = rows(spark, [])
     results = (
