@@ -8,7 +8,8 @@ innermost element that holds most of the characters of the dense lines.  Where
 ``article`` and ``main`` elements hold as much of them, those with dense lines
 give the region its borders.  Everything in the region belongs to the text, short lines too, except for what the page itself marks as
 something else: menus, headers, footers, sidebars, notices, adverts, forms,
-scripts, styles and reader comments.
+scripts, styles and reader comments.  Such a mark does not count on an element
+around the article itself.
 
 Defined cases: a null or empty page, or one without text, gives the empty
 string; unclosed and stray tags are tolerated; repeated rows are treated alike.
@@ -28,7 +29,7 @@ from clearfee.llm.batches import map_texts
 from clearfee.sources.tables import read_table
 
 # Elements whose whole content is not part of an article.
-ASIDE_TAGS = frozenset("head title script style noscript template nav aside footer form button "
+ASIDE_TAGS = frozenset("head title script style noscript template nav aside footer button "
                        "select textarea iframe object svg canvas audio video dialog menu".split())
 # A header holds the page's name and menus, but inside an article its headline.
 HEADER_TAG = "header"
@@ -50,9 +51,11 @@ ARTICLE_TAGS = frozenset(("article", "main"))
 HOLDER_TAGS = ARTICLE_TAGS | {"page", "html", "body", "div", "section", "center", "td"}
 
 # Standard deviation of the smoothing in lines, and the share of the dense
-# lines' characters that the content region must hold.
+# lines' characters that the content region, or a wrapper around it, must hold.
 SMOOTHING = 1.0
 REGION_SHARE = 0.8
+# Clusters whose mean densities differ by less than this factor are one.
+CLUSTER_FACTOR = 3.0
 
 
 class Lines(HTMLParser):
@@ -62,6 +65,7 @@ class Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, tuple[int, ...]]] = []
         self.tags = {0: "page"}
+        self.asides: set[int] = set()
         self.open: list[tuple[str, int, bool]] = [("page", 0, False)]
         self.pieces: list[str] = []
         self.count = 0
@@ -73,18 +77,19 @@ class Lines(HTMLParser):
         self.pieces.clear()
         self.count = 0
 
-    def skips(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        """Whether an element is marked as something other than the article."""
+    def skips(self, tag: str) -> bool:
+        """Whether an element never holds text of the article."""
+        return tag in ASIDE_TAGS or (
+            tag == HEADER_TAG and not any(name in ARTICLE_TAGS for name, _, _ in self.open))
+
+    def is_marked(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        """Whether an element is a form or named as something other than the article."""
         if tag in ARTICLE_TAGS or tag in ("html", "body"):
             names = [value for name, value in attrs if name in ("class", "id") and value]
             return tag == "article" and any("comment" in WORD.findall(n.lower()) for n in names)
-        if tag in ASIDE_TAGS:
-            return True
-        if tag == HEADER_TAG:
-            return not any(name in ARTICLE_TAGS for name, _, _ in self.open)
-        return any(word in ASIDE_WORDS for name, value in attrs
-                   if name in ("class", "id", "role") and value
-                   for word in WORD.findall(value.lower()))
+        return tag == "form" or (tag != HEADER_TAG and any(
+            word in ASIDE_WORDS for name, value in attrs if name in ("class", "id", "role") and value
+            for word in WORD.findall(value.lower())))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE_TAGS:
@@ -96,7 +101,9 @@ class Lines(HTMLParser):
             self.open.pop()
         number = len(self.tags)
         self.tags[number] = tag
-        self.open.append((tag, number, self.open[-1][2] or self.skips(tag, attrs)))
+        if self.is_marked(tag, attrs):
+            self.asides.add(number)
+        self.open.append((tag, number, self.open[-1][2] or self.skips(tag)))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE_TAGS:
@@ -129,9 +136,46 @@ def dense(lines: list[tuple[str, int, tuple[int, ...]]]) -> np.ndarray:
         if upper.all():
             break
         low, high = smooth[~upper].mean(), smooth[upper].mean()
+    if high - low < np.log(CLUSTER_FACTOR):
+        return np.full(len(lines), True)
     return smooth >= (low + high) / 2
 
 
+def without_asides(lines: list[tuple[str, int, tuple[int, ...]]], tags: dict[int, str],
+                   asides: set[int]) -> list[tuple[str, int, tuple[int, ...]]]:
+    """The lines outside of elements marked as something other than the article.
+
+    A mark does not count on an element around the page's articles or around
+    most of its dense text: such a class tells of the layout, as ``has-sidebar``.
+    """
+    around = [[n for n in path if n in asides] for _, _, path in lines]
+    if not any(around):
+        return lines
+    articles = any(tags[n] in ARTICLE_TAGS for (_, _, path), marks in zip(lines, around)
+                   if not marks for n in path)
+    # Text counts for the innermost mark, so a list of comments is no wrapper;
+    # beside an article, nor is an element with bare text, such as an advert.
+    inside: dict[int, int] = {}
+    wrappers: set[int] = set()
+    for (text, _, path), marks, counts in zip(lines, around, dense(lines)):
+        if counts:
+            number = marks[-1] if marks and not (articles and path[-1] == marks[-1]) else 0
+            inside[number] = inside.get(number, 0) + len(text)
+    most = max(inside, key=inside.__getitem__)
+    if most and inside[most] >= REGION_SHARE * sum(inside.values()):
+        wrappers.update(next((marks for marks in around if marks and marks[-1] == most), ()))
+    # Of the articles, those under the fewest marks are the page's own; others
+    # are cards in a sidebar or a list of related ones.
+    above = []
+    for _, _, path in lines:
+        first = next((i for i, n in enumerate(path) if tags[n] in ARTICLE_TAGS and n not in asides), None)
+        if first is not None:
+            above.append([n for n in path[:first] if n in asides and n not in wrappers])
+    fewest = min(map(len, above), default=0)
+    wrappers.update(n for marks in above if len(marks) == fewest for n in marks)
+    return [line for line, marks in zip(lines, around) if wrappers.issuperset(marks)]
+
+
 def choose_region(lines: list[tuple[str, int, tuple[int, ...]]], tags: dict[int, str]) -> list[str]:
     """The texts of the lines in the content region."""
     inside: dict[int, int] = {}
@@ -159,7 +203,8 @@ def extract(html: str) -> str:
     parser.feed(html)
     parser.close()
     parser.end_line()
-    return " ".join(choose_region(parser.lines, parser.tags)) if parser.lines else ""
+    lines = parser.lines and without_asides(parser.lines, parser.tags, parser.asides)
+    return " ".join(choose_region(lines, parser.tags)) if lines else ""
 
 
 def extract_main_text(pages: DataFrame, html: str = "html",

@@ -256,6 +256,15 @@ def test_dense_text_chooses_the_region_and_articles_only_its_borders():
     assert main_text.extract(f"<article>{story}</article><article>{story}</article>{cards}") == f"{text} {text}"
 
 
+@pytest.mark.parametrize("wrap", [
+    "<div class='content has-sidebar'><article>{}</article></div>", "<div class=no-sidebar><div>{}</div></div>",
+    "<form id=search><div class='page no-comments'><main>{}</main></div></form>",
+    "<div class=has-sidebar><article>{}</article><div class=related><article>Another story</article></div></div>"])
+def test_marked_wrappers_around_the_article_are_kept(wrap):
+    story = f"<p>{words(1, 60)}</p><p>{words(2, 60)}</p>"
+    assert main_text.extract(PAGE.format(wrap.format(story))) == f"{words(1, 60)} {words(2, 60)}"
+
+
 def test_empty_tables(spark):
     none = rows(spark, [])
     results = (
