@@ -202,8 +202,8 @@ def worker_tokens(rank_file: bytes) -> list[bytes]:
 
 
 def encode_texts(documents: DataFrame, rank_file: bytes, key: str = "doc_id",
-                 text: str = "text") -> DataFrame:
-    """Columns ``key`` and ``token_ids``: little-endian unsigned 32-bit integers.
+                 text: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Columns ``key``, ``keep`` and ``token_ids``: little-endian unsigned 32-bit integers.
 
     ``rank_file`` is the content of a rank file (about a megabyte), which goes
     to the workers with the job.
@@ -212,7 +212,7 @@ def encode_texts(documents: DataFrame, rank_file: bytes, key: str = "doc_id",
         encode = worker_encoder(rank_file).encode
         return lambda value: (encode(value),)
 
-    return map_texts(documents, [key], text, [StructField("token_ids", BinaryType())], start)
+    return map_texts(documents, [key, *keep], text, [StructField("token_ids", BinaryType())], start)
 
 
 def decode_tokens(encoded: DataFrame, rank_file: bytes, keep: list[str],

@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clearfee.llm.byte_bpe import encode_texts, read_rank_file
@@ -41,14 +41,31 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
+def place_in_files() -> Column:
+    """A number that grows in the order in which rows were written to Parquet files.
+
+    File names tell the number of the task and of the file within the task;
+    2**10 files of a task and 2**30 rows of a file have room.
+    """
+    name = F.col("_metadata.file_name")
+    task = F.regexp_extract(name, r"^part-(\d+)", 1).cast("long")
+    file = F.regexp_extract(name, r"-c(\d+)\.", 1).cast("long")
+    return F.shiftleft(task, 40) + F.shiftleft(file, 30) + F.col("_metadata.row_index")
+
+
 def interleave_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put the documents in an order that follows the sources' target weights."""
     return sort_by_mix(docs)
 
 
 def encode_as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, as little-endian unsigned 32-bit integers."""
-    encoded = encode_texts(docs, read_rank_file())
+    """Token ids of every document, as little-endian unsigned 32-bit integers.
+
+    ``docs`` are read from the mixed files.  Readers take files in any order, so
+    each row carries its place in the mix: sorting by ``mix_place`` restores it.
+    """
+    placed = docs.withColumn("mix_place", place_in_files())
+    encoded = encode_texts(placed, read_rank_file(), keep=("mix_place",))
     return encoded.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
 
 

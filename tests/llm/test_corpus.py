@@ -18,6 +18,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from clearfee.llm import (
     byte_bpe,
     licence_scan,
@@ -205,6 +206,17 @@ def test_mix_keeps_every_source_within_a_block_of_its_share(spark):
         assert all(a[0] + a[1] == b[0] and a[2] <= b[2] for a, b in zip(own, own[1:]))
 
 
+def test_token_rows_tell_their_place_in_the_mix(spark, scratch):
+    # Later files are larger, and larger files are read first.
+    texts = [words(i, 5 + i * i) for i in range(60)]
+    path = f"{scratch}/mixed"
+    (rows(spark, texts).repartitionByRange(6, "doc_id").sortWithinPartitions("doc_id")
+     .write.option("maxRecordsPerFile", 4).parquet(path))
+    got = corpus_pipeline.encode_as_tokens(spark, spark.read.parquet(path), scratch).collect()
+    assert [r.doc_id for r in got] != list(range(60))
+    assert [r.doc_id for r in sorted(got, key=lambda r: r.mix_place)] == list(range(60))
+
+
 def test_licences_in_other_spellings(spark):
     texts = [*TEXTS, "The MIT Licence (MIT)\nCopyright (c) 2020 A. Nobody\n\n" + licence_scan.known_texts()[0][1].upper(),
              "text\n  released under the MIT licence.\nmore"]
