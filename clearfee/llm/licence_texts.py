@@ -1,11 +1,14 @@
 """Licence texts and notices that the licence scan knows.
 
-Public licence texts, without their copyright lines, and the usual one-line
-notices.  Keys are SPDX identifiers.
+Public licence texts and the usual one-line notices.  Long texts lie in the folder
+``licences``, one file each.  Keys are SPDX identifiers.  Of AGPL-3.0, CC-BY-4.0,
+CC-BY-NC-4.0, CC-BY-ND-4.0 and CC-BY-NC-SA-4.0 only notices are known.
 """
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 # Names under which notices cite a licence.
 NAMES = {
     "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "Apache-2.0"),
@@ -105,8 +108,35 @@ FULL_TEXTS = (
 )
 
 
+# Licences whose text is a file.
+FILED = ("Apache-2.0", "MPL-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "CC0-1.0",
+         "CC-BY-SA-4.0")
+# What comes after this line tells how to apply the licence, and is often left out.
+TERMS_END = "END OF TERMS AND CONDITIONS"
+# Applying it fills in this line, which then counts as a copyright line.
+BLANK_HOLDER = "Copyright [yyyy] [name of copyright owner]"
+# Copies of the GNU licences give either address of their publisher.
+ADDRESSES = ("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA",
+             "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA")
+
+
+def filed_texts() -> list[tuple[str, str]]:
+    """The long licence texts in the forms in which they are usually copied."""
+    found = []
+    for licence in FILED:
+        text = files("clearfee.llm").joinpath("licences", f"{licence}.txt").read_text("utf-8")
+        text = "\n".join(" ".join(line.split()) for line in text.split("\n"))
+        forms = {text, text.replace(BLANK_HOLDER, "")}
+        terms, end, _ = text.partition(TERMS_END)
+        if end:
+            forms |= {terms, terms + end}
+        forms |= {form.replace(*ADDRESSES) for form in forms}
+        found += [(licence, form) for form in sorted(forms)]
+    return found
+
+
 def known_texts() -> list[tuple[str, str]]:
     """Every known text with its licence."""
     notices = [(licence, notice.format(name)) for licence, names in NAMES.items()
                for name in names for notice in NOTICES]
-    return [*FULL_TEXTS, *notices]
+    return [*FULL_TEXTS, *filed_texts(), *notices]

@@ -226,6 +226,17 @@ def test_licences_in_other_spellings(spark):
     assert len(got) == len(texts) and got[5].licences == []
 
 
+def test_full_texts_of_long_licences(spark):
+    folder = os.path.join(os.path.dirname(licence_scan.__file__), "licences")
+    names = sorted(os.listdir(folder))
+    texts = [open(os.path.join(folder, name), encoding="utf-8").read() for name in names]
+    # The holder is made up.
+    texts.append(texts[names.index("Apache-2.0.txt")].replace("[yyyy] [name of copyright owner]", "2020 A. Nobody"))
+    got = collected(licence_scan.scan_licences(rows(spark, texts), licence_scan.known_digests(spark)))
+    assert len(names) == 8 and all(got[i].is_licence for i in range(9))
+    assert [got[i].licences for i in range(9)] == [[n.removesuffix(".txt")] for n in [*names, "Apache-2.0.txt"]]
+
+
 @pytest.mark.parametrize("relax, recall", [(1.0, 1.0), (vector_search.RELAX, 0.9)])
 def test_nearest_vectors_against_all_products(spark, relax, recall):
     rng = np.random.default_rng(2)
