@@ -4,17 +4,17 @@ Addresses, internet addresses, card and phone numbers in their common forms are
 found by patterns and checks, and always reported.  Other ways of writing them
 are found by loose patterns that propose many spans; gradient-boosted trees
 judge these by their format and by the words before them.  The trees are fitted
-to the corpus itself: proposals that the strict rules confirm are the positive
-examples, all others the negative ones.  Of the probabilities tried, the lowest
-one whose precision on held-out examples is high enough selects further spans.
+to values that the strict rules confirm in the corpus, written in other ways at
+the places where they stand; the negative examples are dates, versions, prices
+and order numbers at the same places.  Of the probabilities tried, the lowest one
+whose precision on held-out values is high enough selects further spans.
 The fitted trees become one column expression, so texts are searched, judged
 and redacted in a single pass without moving them.
 
 Positions count characters from 0; ends are exclusive.
 
 Defined cases: null and empty texts have no spans; repeated rows are treated
-alike; without examples of both kinds, or when no probability is precise
-enough, only the strict rules count; other columns are ignored.
+alike; without confirmed values, or when no probability is precise enough, only the strict rules count; other columns are ignored.
 """
 
 from __future__ import annotations
@@ -49,12 +49,20 @@ PROPOSALS = (
     r"(?:\x20?(?:\.|\(dot\)|\[dot\])\x20?[\w-]++)++",
     r"[+(]?[0-9]++(?:[\x20().:/-]{1,2}[0-9]++)*+",
 )
+SPELT_AT = r"@|\(at\)|\[at\]"
 LEAST_DIGITS = 7
 CONTEXT_CHARS = 24
 HINT = r"(?i)\b(?:tel|telephone|phone|call|mobile|cell|fax|e?-?mail|contact|card|visa|ip|host)\W*$"
 
-# Size of the fitted model and of the sample it is fitted to.
-SAMPLE_ROWS = 20_000
+# Words that name other numbers.
+OTHER = r"(?i)\b(?:order|invoice|ref|reference|no|nr|number|id|version|v|isbn|item|part)\W*$"
+# Layouts of phone numbers in national form, and of dates.
+NATIONAL = r"^(?:\+?[0-9]{1,3}[\x20.-])?(?:\([0-9]{2,4}\)[\x20-]?|[0-9]{3}[\x20./-])[0-9]{3}[\x20.-]?[0-9]{4}$"
+DATE = (r"^(?:(?:19|20)[0-9]{2}[./-][0-9]{1,2}[./-][0-9]{1,2}|[0-9]{1,2}[./-][0-9]{1,2}[./-](?:19|20)[0-9]{2})"
+        r"(?![0-9])")
+
+# Size of the fitted model and of the sample of confirmed values it is fitted to.
+SAMPLE_VALUES = 2_000
 TREES = 8
 DEPTH = 3
 PRECISION = 0.99
@@ -118,22 +126,27 @@ def strict_spans(text: Column) -> Column:
                     spans(CARD, r"[0-9][\x20-]?[0-9]"), spans(PHONE, r"\+[0-9]"))
 
 
+def features_of(match: Column, before: Column) -> list[Column]:
+    """What the trees know of a proposed span and of the text before it."""
+    number = digits(match)
+    return [
+        F.length(number), F.length(match), F.length(F.regexp_replace(match, r"\w", "")),
+        match.rlike(SPELT_AT), match.rlike(r"[A-Za-z]{2,}$"), match.startswith("+"),
+        (F.length(number) > 12) & F.call_function("luhn_check", number),
+        match.rlike(rf"^{BYTE}(?:\.{BYTE}){{3}}$"),
+        before.rlike(HINT), before.rlike(r"[\w=#$/-]$"),
+        match.rlike(NATIONAL), match.rlike(DATE), before.rlike(OTHER),
+    ]
+
+
 def candidates(text: Column) -> Column:
     """Proposed spans with their likely kind and their features."""
     def make(match: Column, start: Column, gap: Column) -> Column:
         number = digits(match)
-        is_email = match.rlike(r"@|\(at\)|\[at\]")
-        is_ip = match.rlike(r"^[0-9]+(?:\.[0-9]+){3}$")
-        before = F.right(gap, F.lit(CONTEXT_CHARS))
-        features = [
-            F.length(number), F.length(match), F.length(F.regexp_replace(match, r"\w", "")),
-            is_email, is_ip, match.startswith("+"),
-            (F.length(number) > 12) & F.call_function("luhn_check", number),
-            match.rlike(rf"^{BYTE}(?:\.{BYTE}){{3}}$"),
-            before.rlike(HINT), before.rlike(r"[\w=#$/-]$"),
-        ]
-        kind = (F.when(is_email, EMAIL).when(is_ip, IP).when(F.length(number) > 12, CARD)
-                .otherwise(PHONE))
+        is_email = match.rlike(SPELT_AT)
+        kind = (F.when(is_email, EMAIL).when(match.rlike(r"^[0-9]+(?:\.[0-9]+){3}$"), IP)
+                .when(F.length(number) > 12, CARD).otherwise(PHONE))
+        features = features_of(match, F.right(gap, F.lit(CONTEXT_CHARS)))
         made = F.struct(start.alias("start"), (start + F.length(match)).alias("end"),
                         kind.alias("kind"),
                         F.array(*[f.cast("double") for f in features]).alias("features"))
@@ -168,22 +181,66 @@ def score_column(model: GBTClassificationModel, features: Column) -> Column:
     return 1 / (1 + F.exp(-2 * margin))
 
 
+def other_spellings(kind: Column, value: Column) -> Column:
+    """Ways of writing a confirmed value that the strict rules do not cover."""
+    name, domain = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
+    number = digits(value)
+    last = F.right(number, F.lit(10))
+    area, middle, line = last.substr(1, 3), last.substr(4, 3), last.substr(7, 4)
+    fours = [F.regexp_replace(number, "([0-9]{4})(?=[0-9])", f"$1{sign}") for sign in (".", "  ", "/")]
+    return (F.when(kind == EMAIL, F.array(
+        F.concat(name, F.lit(" (at) "), F.replace(domain, F.lit("."), F.lit(" (dot) "))),
+        F.concat(name, F.lit("[at]"), F.replace(domain, F.lit("."), F.lit("[dot]"))),
+        F.concat(name, F.lit(" @ "), domain)))
+        .when(kind == CARD, F.array(*fours))
+        .when((kind == PHONE) & (F.length(number) >= 10), F.array(
+            F.format_string("(%s) %s-%s", area, middle, line), F.format_string("%s-%s-%s", area, middle, line),
+            F.format_string("%s %s %s", area, middle, line)))
+        .otherwise(F.array().cast("array<string>")))
+
+
+def look_alikes(seed: Column) -> Column:
+    """Dates, versions, prices and order numbers, different for every seed."""
+    def part(number: int, low: int, high: int) -> Column:
+        return (F.pmod(F.xxhash64(seed, F.lit(number)), F.lit(high - low)) + low).cast("long")
+
+    year, month, day = part(1, 1950, 2040), part(2, 1, 13), part(3, 1, 29)
+    return F.array(
+        F.format_string("%d-%02d-%02d", year, month, day), F.format_string("%02d.%02d.%d", day, month, year),
+        F.format_string("%d-%02d-%02d %02d:%02d", year, month, day, part(4, 0, 24), part(5, 0, 60)),
+        F.format_string("%d-%d", year, year + day), F.format_string("%d-%06d", year, part(6, 0, 10**6)),
+        F.format_string("%d.%d.%d", part(7, 1, 30), part(8, 10, 99), part(9, 1000, 99999)),
+        F.format_string("%d.%d.%d.%d", part(7, 1, 30), part(8, 0, 99), part(9, 0, 99), part(10, 1000, 9999)),
+        F.format_string("%d @ %d.%02d", day, part(11, 1, 500), part(12, 0, 100)),
+        part(13, 10**7, 10**8).cast("string"), part(14, 10**9, 10**10).cast("string"),
+        part(15, 10**12, 10**13).cast("string"), part(16, 10**15, 10**16).cast("string"))
+
+
 def fit_judge(texts: DataFrame):
     """Fit the trees to a column ``text``; returns which candidates they select,
     as a function of a candidate, or None."""
-    found = texts.where(F.col("text").rlike(r"[0-9@]|\(at\)|\[at\]")).select(
-        strict_spans(F.col("text")).alias("strict"), F.explode(candidates(F.col("text"))).alias("c"))
-    # A bounded sample: the rows with the least hashes, whatever their order.
-    examples = (found.select("c.features", overlaps(F.col("strict"), F.col("c")).cast("double").alias("label"),
-                             F.xxhash64("c.start", "c.end", "c.features").alias("order"))
-                .orderBy("order").limit(SAMPLE_ROWS)
-                .withColumn("held_out", F.pmod("order", F.lit(4)) == 0).cache())
+    span, text = F.col("span"), F.col("text")
+    first = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0))
+    # A bounded sample: the values with the least hashes, whatever their order.
+    values = (texts.where(text.rlike(r"@|\+[0-9]|[0-9][\x20-]?[0-9]"))
+              .select("text", F.explode(strict_spans(text)).alias("span")).where(span["kind"] != IP)
+              .select(span["kind"].alias("kind"), F.substring(text, first + 1, span["start"] - first).alias("before"),
+                      F.substring(text, span["start"] + 1, span["end"] - span["start"]).alias("value"))
+              .withColumn("order", F.xxhash64("value", "before")).orderBy("order").limit(SAMPLE_VALUES))
+    # The same value is never both fitted to and held out.
+    written = values.select(
+        "before", (F.pmod(F.xxhash64("value"), F.lit(4)) == 0).alias("held_out"), F.explode(F.concat(
+            F.transform(other_spellings(F.col("kind"), F.col("value")),
+                        lambda v: F.struct(v.alias("match"), F.lit(1.0).alias("label"))),
+            F.transform(look_alikes(F.col("order")),
+                        lambda v: F.struct(v.alias("match"), F.lit(0.0).alias("label"))))).alias("e"))
+    examples = written.select("held_out", "e.label", F.array(*[
+        f.cast("double") for f in features_of(F.col("e.match"), F.col("before"))]).alias("features")).cache()
     counts = {(r.held_out, r.label) for r in examples.groupBy("held_out", "label").count().collect()}
     if not {(False, 0.0), (False, 1.0), (True, 1.0)} <= counts:
         examples.unpersist()
         return None
-    width = 10
-    names = [f"f{i}" for i in range(width)]
+    names = [f"f{i}" for i in range(len(features_of(F.lit(""), F.lit(""))))]
     table = examples.where(~F.col("held_out")).select(
         "label", *[F.col("features")[i].alias(n) for i, n in enumerate(names)])
     assembled = VectorAssembler(inputCols=names, outputCol="vector").transform(table)

@@ -192,6 +192,19 @@ def test_trees_are_fitted_to_confirmed_proposals(spark):
     assert {(r.s, r.e) for r in got} == {(1, 1)}
 
 
+def test_trees_find_loose_forms_and_leave_look_alikes(spark):
+    rng = random.Random(6)
+    known = [f"{words(i, 4)} +1 (234) 555-{rng.randint(1000, 9999)} or a{i}@b{i % 7}.example.org" for i in range(300)]
+    loose = ["ask (555) 123-4567 now", "ask 555.123.4567 now", "ask jane (at) example (dot) com", "ask jo [at] example.com"]
+    others = ["on 2024-05-17 10:30", "order 12345678", "version 10.20.3045", "3 @ 12.50 each", "from 1914-1918"]
+    # Loose forms are not learnt as something else where they are common.
+    frame = rows(spark, known + loose * 100 + others)
+    _, every = personal_data.find_personal_data(frame)
+    got = collected(frame.select("doc_id", personal_data.redact(F.col("text"), every).alias("clean")))
+    clean = [got[i].clean for i in range(len(known), len(got))]
+    assert clean == ["ask <PHONE> now", "ask <PHONE> now", "ask <EMAIL>", "ask <EMAIL>"] * 100 + others
+
+
 def test_mix_keeps_every_source_within_a_block_of_its_share(spark):
     shares = source_mixing.whole_shares({"a": 5, "b": 3, "c": 1, "d": 0.01}, 97)
     seen = Counter()
