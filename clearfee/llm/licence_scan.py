@@ -1,10 +1,11 @@
 """Licence scan by canonical digests.
 
 Texts are brought to one form: lower case, one spelling of words that licences
-spell differently, no copyright lines, and only letters and digits with single
+spell differently, no copyright statements, and only letters and digits with single
 spaces between them.  A digest of that form is looked up among the digests of
 known licences by a hash join.  A document's whole text is looked up, for
-licence files, and each of its lines, for the notices that other texts carry.
+licence files, and each of its lines and paragraphs, for the notices that other
+texts carry.
 
 Defined cases: null and empty texts have no licence; a key that occurs in
 several rows gets one row with the licences of all; other columns are ignored.
@@ -35,15 +36,24 @@ SPELLINGS = {
 
 # Lines that name a holder: "Copyright", with or without a sign, and a year.
 COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*copyright[^\p{L}\p{N}\n]*(copyright[^\p{L}\p{N}\n]*)?[0-9]{4}.*$"
+# Within a line, the statement ends where a licence or a notice begins.
+COPYRIGHT_STATEMENT = (
+    r"copyright[^\p{L}\p{N}\n]*(?:copyright[^\p{L}\p{N}\n]*)?[0-9]{4}[^\n]{0,300}?"
+    r"(?=\b(?:licensed under|released under|distributed under|permission is hereby|permission to use|"
+    r"redistribution and use|spdx-license|this (?:work|project|program|library|source code form) is)\b)")
 RIGHTS_LINE = r"(?m)^[^\p{L}\p{N}\n]*all rights reserved[^\p{L}\p{N}\n]*$"
 
+# A line without letters and digits, such as an empty one of a comment.
+PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*+\n"
+
 
 def canonical(text: Column) -> Column:
     """The form of a text whose digest is compared."""
     form = F.lower(text)
     for spelling, common in SPELLINGS.items():
         form = F.replace(form, F.lit(spelling), F.lit(common))
-    form = F.regexp_replace(F.regexp_replace(form, COPYRIGHT_LINE, ""), RIGHTS_LINE, "")
+    for statement in (COPYRIGHT_STATEMENT, COPYRIGHT_LINE, RIGHTS_LINE):
+        form = F.regexp_replace(form, statement, "")
     return F.trim(F.regexp_replace(form, r"[^\p{L}\p{N}]+", " "))
 
 
@@ -67,9 +77,12 @@ def scan_licences(documents: DataFrame, known: DataFrame, key: str = "doc_id",
     ``known`` is a catalogue of licences and digests, a fixed and small table.
     """
     texts = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    # Single lines are looked up as lines, a single paragraph as the whole text.
+    paragraphs = F.filter(F.split("text", PARAGRAPH_END), lambda p: F.contains(p, F.lit("\n")))
     units = texts.select("key", F.lit(True).alias("whole"), "text").where(
         F.contains("text", F.lit("\n"))).unionAll(
-        texts.select("key", ~F.contains("text", F.lit("\n")), F.explode(F.split("text", "\n"))))
+        texts.select("key", ~F.contains("text", F.lit("\n")), F.explode(F.split("text", "\n")))).unionAll(
+        texts.where(F.col("text").rlike(PARAGRAPH_END)).select("key", F.lit(False), F.explode(paragraphs)))
     found = (units.withColumn("digest", digest(F.col("text")))
              .join(F.broadcast(known), "digest")
              .groupBy(F.col("key").alias("found")).agg(

@@ -135,8 +135,26 @@ def filed_texts() -> list[tuple[str, str]]:
     return found
 
 
+GNU_HEADER = (
+    "This {0} is free software: you can redistribute it and/or modify it under the terms of the "
+    "GNU {1} as published by the Free Software Foundation, either version {2} of the License, or "
+    "(at your option) any later version.")
+# The headers that the licences themselves ask for in source files.
+HEADERS = (
+    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License");'),
+    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this '
+     "file except in compliance with the License. You may obtain a copy of the License at"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a "
+     "copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
+    *((licence, GNU_HEADER.format(kind, name, version)) for licence, name, version in (
+        ("GPL-2.0", "General Public License", "2"), ("GPL-3.0", "General Public License", "3"),
+        ("LGPL-2.1", "Lesser General Public License", "2.1"), ("LGPL-3.0", "Lesser General Public License", "3"),
+        ("AGPL-3.0", "Affero General Public License", "3")) for kind in ("program", "library")),
+)
+
+
 def known_texts() -> list[tuple[str, str]]:
     """Every known text with its licence."""
     notices = [(licence, notice.format(name)) for licence, names in NAMES.items()
                for name in names for notice in NOTICES]
-    return [*FULL_TEXTS, *filed_texts(), *notices]
+    return [*FULL_TEXTS, *filed_texts(), *HEADERS, *notices]

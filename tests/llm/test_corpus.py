@@ -239,6 +239,19 @@ def test_licences_in_other_spellings(spark):
     assert len(got) == len(texts) and got[5].licences == []
 
 
+def test_notices_after_a_copyright_statement_and_standard_headers(spark):
+    grant = " ".join(licence_scan.known_texts()[0][1].split())
+    gnu = ("# Some tool\n#\n# This program is free software: you can redistribute it and/or modify\n"
+           "# it under the terms of the GNU General Public License as published by\n"
+           "# the Free Software Foundation, either version 3 of the License, or\n"
+           "# (at your option) any later version.\n#\nimport os")
+    texts = ["Copyright 2020 X. Licensed under the MIT License.", f"Copyright (c) 2020 A. Nobody {grant}",
+             f"MIT License Copyright (c) 2020 A. Nobody, Inc. All rights reserved. {grant}",
+             '# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use', gnu]
+    got = collected(licence_scan.scan_licences(rows(spark, texts), licence_scan.known_digests(spark)))
+    assert [got[i].licences for i in range(5)] == [["MIT"], ["MIT"], ["MIT"], ["Apache-2.0"], ["GPL-3.0"]]
+
+
 def test_full_texts_of_long_licences(spark):
     folder = os.path.join(os.path.dirname(licence_scan.__file__), "licences")
     names = sorted(os.listdir(folder))
