@@ -12,10 +12,10 @@ from __future__ import annotations
 import argparse
 import sys
 
-from clearfee.plans import ingest, lake, master, pricing, settlement, transactions
+from clearfee.plans import ingest, lake, landing_run, master, pricing, settlement, transactions
 from clearfee.streaming import ingest as streaming
 
-MODULES = (ingest, transactions, settlement, pricing, master, lake, streaming)
+MODULES = (ingest, transactions, settlement, pricing, master, lake, landing_run, streaming)
 
 
 def jobs() -> dict:

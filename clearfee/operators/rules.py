@@ -330,21 +330,25 @@ CRITERION_TEST_SQL = (
     + " END"
 )
 
-# Position (1-based) of the first rule in force on the file date whose
-# criteria all hold, 0 when none does; later rules are skipped once one
-# matched.
-FIRST_MATCH_SQL = (
-    "aggregate(rules, 0, (acc, r) -> CASE WHEN acc > 0 THEN acc "
-    "WHEN r.valid_from IS NOT NULL AND r.valid_from <= file_processing_date "
-    "AND (r.valid_until IS NULL OR r.valid_until >= file_processing_date) "
-    f"AND forall(r.crits, c -> {CRITERION_TEST_SQL}) THEN r.ord ELSE 0 END)"
-)
+
+def first_match_sql(date: str) -> str:
+    """Position (1-based) of the first rule in force on ``date`` whose
+    criteria all hold, 0 when none does; later rules are skipped once one matched."""
+    return ("aggregate(rules, 0, (acc, r) -> CASE WHEN acc > 0 THEN acc "
+            f"WHEN r.valid_from IS NOT NULL AND r.valid_from <= {date} "
+            f"AND (r.valid_until IS NULL OR r.valid_until >= {date}) "
+            f"AND forall(r.crits, c -> {CRITERION_TEST_SQL}) THEN r.ord ELSE 0 END)")
+
+
+# Result column of each rule assignment, and the date whose rules it takes as SQL.
+RULES_OF_FILE_DATE = {"matched_rule": "file_processing_date"}
 
 
 def assign_fee_rule(tx: DataFrame, sets: DataFrame, family: str, rule_bound: int,
-                    ignore_case: bool = False) -> DataFrame:
+                    ignore_case: bool = False, dates: dict[str, str] | None = None) -> DataFrame:
     """Add ``matched_rule``: the first rule of the transaction's code whose
-    validity and criteria hold, or null.
+    validity and criteria hold, or null.  ``dates`` (result column to date)
+    matches the rules of several dates in one pass over the transactions.
 
     ``tx`` needs jurisdiction_assigned, file_processing_date, source_amount,
     source_currency_code_alphabetic, ``rates`` (target currency -> rate from
@@ -357,7 +361,9 @@ def assign_fee_rule(tx: DataFrame, sets: DataFrame, family: str, rule_bound: int
     side = broadcast_if_bounded(
         sets.withColumnRenamed("region_country_code", "set_code"), rule_bound)
     joined = prepared.join(side, F.col("jurisdiction_assigned") == F.col("set_code"), "left")
-    first = F.expr(FIRST_MATCH_SQL)
-    return joined.withColumn("first_ord", first).withColumn(
-        "matched_rule", F.expr("CASE WHEN first_ord > 0 THEN rules[first_ord - 1] END")
-    ).drop("set_code", "rules", "vals", "first_ord")
+    dates = dates or RULES_OF_FILE_DATE
+    return joined.withColumns({
+        f"{name}_ord": F.expr(first_match_sql(date)) for name, date in dates.items()
+    }).withColumns({
+        name: F.expr(f"CASE WHEN {name}_ord > 0 THEN rules[{name}_ord - 1] END") for name in dates
+    }).drop("set_code", "rules", "vals", *[f"{name}_ord" for name in dates])

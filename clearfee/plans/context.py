@@ -24,7 +24,7 @@ from clearfee.operators import ranges as RANGES
 from clearfee.operators import records as REC
 from clearfee.operators import rules as RULES
 from clearfee.operators.files import attach_file_context, file_registry
-from clearfee.session import configure
+from clearfee.session import configure, ensure_checkpoint_dir
 from clearfee.sources import landing as LANDING
 from clearfee.sources import masterdata as MD
 from clearfee.sources.tables import read_table, row_bound
@@ -58,6 +58,12 @@ class Landing:
             self._tables[name] = read_table(self.spark, self.root, name)
         return self._tables[name]
 
+    def with_table(self, name: str, content: DataFrame) -> Landing:
+        """The same landing area with another content of one table."""
+        other = Landing(self.spark, self.root, self.signed_amounts, self.ignore_case, self.fee_fx)
+        other._tables = self._tables | {name: content}
+        return other
+
     def fact(self, kind: str, table: str, compute: Callable[[], object]) -> object:
         """A fact about a table (such as a row count), computed once per
         exact set of the table's Parquet files.
@@ -126,6 +132,13 @@ class Landing:
     def sms_rejects(self) -> DataFrame:
         return self._sms[1]
 
+    def keep_records(self) -> None:
+        """Store the assembled drafts and messages, so that a job which reads them
+        several times assembles them once."""
+        ensure_checkpoint_dir(self.spark)
+        self.draft_records = self.draft_records.checkpoint()
+        self._sms = self.sms_records.checkpoint(), self.sms_rejects
+
     @cached_property
     def settlement_records(self) -> DataFrame:
         return REC.assemble_settlement_records(self.lines)
@@ -227,15 +240,22 @@ class Landing:
                                        transaction_type=self.table("transaction_type"))
         return out if keep_lookups else E.drop_lookups(out)
 
+    def matched(self, family: str, dates: dict[str, str] | None = None) -> DataFrame:
+        """Calculated records with the day's rates and their first matching rule."""
+        with_rates = FEES.attach_rates(self.calculated(family), self.rate_maps, self.rate_rows)
+        return RULES.assign_fee_rule(with_rates, self.rule_sets(family), family, self.rule_rows,
+                                     self.ignore_case, dates)
+
     def priced(self, family: str) -> DataFrame:
         """Typed, calculated and fee columns of every record of a family."""
         key = f"priced:{family}"
         if key not in self.__dict__:
-            calc = self.calculated(family)
-            with_rates = FEES.attach_rates(calc, self.rate_maps, self.rate_rows)
-            matched = RULES.assign_fee_rule(with_rates, self.rule_sets(family), family,
-                                            self.rule_rows, self.ignore_case)
-            if self.fee_fx == FEES.FEE_FX_FEE_TO_SOURCE:
-                matched = FEES.attach_fee_currency_rates(matched, self.rate_maps, self.rate_rows)
-            self.__dict__[key] = FEES.price(matched, fee_fx=self.fee_fx).drop("rates")
+            matched = self.matched(family)
+            self.__dict__[key] = self.price(matched).drop("rates")
         return self.__dict__[key]
+
+    def price(self, matched: DataFrame, rule: str = "matched_rule") -> DataFrame:
+        """Add the fee columns of the rule in column ``rule``, which goes."""
+        if self.fee_fx == FEES.FEE_FX_FEE_TO_SOURCE:
+            matched = FEES.attach_fee_currency_rates(matched, self.rate_maps, self.rate_rows, rule)
+        return FEES.price(matched, rule, self.fee_fx)

@@ -27,6 +27,9 @@ GRID_AMOUNT_DECIMAL = "decimal(18,4)"
 
 UNMATCHED_RULE_ID = -1
 
+# Rules that a change is compared with by default: those after the spring release.
+CHANGED_RULES_DATE = _dt.date(2026, 4, 1)
+
 
 def _union(parts: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
@@ -208,6 +211,48 @@ def fee_by_jurisdiction(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def rule_change_impact(spark: SparkSession, root: str, date: _dt.date = CHANGED_RULES_DATE,
+                       since: _dt.date | None = None, until: _dt.date | None = None) -> DataFrame:
+    """What each client's transactions would cost under the fee rules of ``date``.
+
+    Every transaction of a file processed from ``since`` to ``until`` (default:
+    all registered files) is matched to the rules of its own date and to those of
+    ``date`` in one pass; both fees use the exchange rates of its own date.  One
+    row per client and source currency: transactions, how many take another rule
+    (``changed_rules``), lose theirs (``unpriced``) or cost something else
+    (``changed_fees``), and the fee totals before and after.
+    """
+    land = Landing(spark, root)
+    day = F.col("file_processing_date")
+    period = day.isNotNull()
+    if since:
+        period &= day >= F.lit(since)
+    if until:
+        period &= day <= F.lit(until)
+    parts = []
+    for family in FAMILIES:
+        rows = land.matched(family, {"rule_now": "file_processing_date",
+                                     "rule_then": f"DATE '{date.isoformat()}'"})
+        rows = rows.where(period).select(
+            "client_id", "file_processing_date", "source_amount", "source_currency_code_alphabetic",
+            "rates", "rule_now", "rule_then")
+        for rule, fee in (("rule_now", "before"), ("rule_then", "after")):
+            priced = land.price(rows, rule)
+            rows = priced.withColumnsRenamed({
+                "interchange_rule_id": f"rule_{fee}", "interchange_fee_amount": f"fee_{fee}",
+            }).drop(*FEES.FEE_COLUMNS)
+        parts.append(rows)
+    other_rule = ~F.col("rule_before").eqNullSafe(F.col("rule_after"))
+    return _union(parts).groupBy(
+        "client_id", F.col("source_currency_code_alphabetic").alias("source_currency")).agg(
+        F.count("*").alias("transactions"),
+        F.count_if(other_rule).alias("changed_rules"),
+        F.count_if(other_rule & (F.col("rule_after") == UNMATCHED_RULE_ID)).alias("unpriced"),
+        F.count_if(~F.col("fee_before").eqNullSafe(F.col("fee_after"))).alias("changed_fees"),
+        F.sum("fee_before").alias("fee_before"), F.sum("fee_after").alias("fee_after"),
+    ).withColumn("fee_change", F.col("fee_after") - F.col("fee_before"))
+
+
 def unpriced_transactions(spark: SparkSession, root: str) -> DataFrame:
     """Transactions no rule matched, with the rule code they were priced by."""
     land = Landing(spark, root)

@@ -42,7 +42,8 @@ class LoadRefused(ValueError):
 
 # ---------------------------------------------------------------- account ranges
 
-def _iso_date(c: Column) -> Column:
+def iso_date(c: Column) -> Column:
+    """The date that a text of the form ``YYYY-MM-DD`` names, else null."""
     return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, "yyyy-MM-dd"))
 
 
@@ -55,7 +56,7 @@ def load_account_ranges(raw: DataFrame) -> DataFrame:
         if isinstance(f.dataType, T.StringType):
             c = F.when(~c.isin(*RANGE_NULL_TOKENS), c)
         if f.name in ("effective_date", "valid_until"):
-            c = _iso_date(c)
+            c = iso_date(c)
         cols.append(c.alias(f.name))
     return raw.select(*cols)
 
