@@ -23,6 +23,7 @@ by Arrow's limit on batches only, so it is one block.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,8 +34,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clearfee.llm.dataset_manifest import rank_rows
-from clearfee.session import ensure_checkpoint_dir
-from clearfee.sources.tables import read_table
+from clearfee.session import ensure_checkpoint_dir, shared_folder
+from clearfee.sources.tables import broadcast_if_bounded, read_table
 
 MOST_WORDS = 4
 LEAST_COUNT = 30
@@ -51,9 +52,9 @@ WORDS_PER_FILTER = 4_000_000
 MARKS = b".,;:!?\n\x0b\x0c\r"
 PIECES = bytes.maketrans(MARKS + b"\t", b"\n" * len(MARKS) + b" ")
 
-BLOCK_SCHEMA = ("block long, lang string, words array<struct<place:int,word:string,count:long>>, "
+BLOCK_SCHEMA = ("block long, lang string, n_words long, words array<struct<place:int,word:string,count:long>>, "
                 "sequence binary")
-FILTER_SCHEMA = "lang string, size int, quotient int, head binary, tail binary, counts binary"
+FILTER_SCHEMA = "lang string, size int, quotient int, quotients int, head binary, tail binary, counts binary"
 PHRASE_SCHEMA = "lang string, words array<int>, count long"
 
 # An odd factor permutes the integers below any power of two; its inverse undoes it.
@@ -78,7 +79,7 @@ def read_block(texts: list[bytes | None]) -> tuple[pa.StructArray, np.ndarray]:
     listed = pa.StructArray.from_arrays(
         [pa.array(np.arange(1, len(words) + 1, dtype=np.int32)), words.cast(pa.string()), pa.array(counts)],
         ["place", "word", "count"])
-    return listed, places.astype(np.uint32)
+    return listed, places.astype(np.uint64)
 
 
 def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,8 +91,9 @@ def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words, sequence = read_block(part.column(1).cast(pa.binary()).to_pylist())
             lists = pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([number]), pa.array([lang.as_py()]), lists, pa.array([sequence.tobytes()])],
-                ["block", "lang", "words", "sequence"])
+                [pa.array([number]), pa.array([lang.as_py()]), pa.array([np.count_nonzero(sequence)]), lists,
+                 pa.array([pack(sequence)])],
+                ["block", "lang", "n_words", "words", "sequence"])
             number += 1
 
 
@@ -164,7 +166,7 @@ def fill_filters(bits: int, sizes: range):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
             lang, quotients = row.column(0)[0].as_py(), row.column(1)[0].as_py()
-            places = np.frombuffer(row.column(2)[0].as_buffer(), np.uint32)
+            places = unpack(row.column(2)[0].as_buffer())
             known = row.column(3)[0].values
             table = np.zeros(int(places.max(initial=0)) + 1, np.uint64)
             table[known.field("place").to_numpy()] = known.field("id").to_numpy()
@@ -191,6 +193,7 @@ def fill_filters(bits: int, sizes: range):
                     yield pa.RecordBatch.from_pydict({
                         "lang": [lang], "size": pa.array([size], pa.int32()),
                         "quotient": pa.array([int(quotient[a])], pa.int32()),
+                        "quotients": pa.array([quotients], pa.int32()),
                         "head": [pack(np.diff(remainder, prepend=np.uint64(0)))],
                         "tail": pa.array([pack(tail[a:b]) if in_tail else None], pa.binary()),
                         "counts": [pack(counts[a:b])]})
@@ -235,12 +238,16 @@ def count_phrases(documents: DataFrame, lang: str = "lang", text: str = "text",
     """Everything that occurs at least ``least`` times: phrases of one to ``most_words``
     words (lang, words as ids, count), the words themselves (lang, id, word), and the
     number of words per language (lang, n)."""
-    ensure_checkpoint_dir(documents.sparkSession)
+    spark = documents.sparkSession
+    ensure_checkpoint_dir(spark)
     rows = documents.select(F.coalesce(F.col(lang), F.lit(NO_LANGUAGE)).alias("lang"), F.col(text).alias("text"))
-    blocks = rows.mapInArrow(read_blocks, BLOCK_SCHEMA).checkpoint()
+    # A written table rather than a checkpoint: words and sequences are read apart.
+    folder = f"{shared_folder(spark, 'word_blocks')}/{uuid.uuid4().hex}"
+    rows.mapInArrow(read_blocks, BLOCK_SCHEMA).write.option("compression", "zstd").parquet(folder)
+    blocks = spark.read.parquet(folder)
     held = blocks.select("block", "lang", F.inline("words"))
-    counts = held.groupBy("lang", "word").agg(F.sum("count").alias("count")).checkpoint()
-    langs = counts.groupBy("lang").agg(F.sum("count").alias("n")).checkpoint()
+    langs = blocks.groupBy("lang").agg(F.sum("n_words").alias("n")).where("n > 0").checkpoint()
+    counts = held.groupBy("lang", "word").agg(F.sum("count").alias("count"))
     words = rank_rows(counts.where(F.col("count") >= least).withColumnRenamed("lang", "tree"), ["word"]).select(
         F.col("tree").alias("lang"), (F.col("rank") + 1).cast("int").alias("id"), "word", "count").checkpoint()
     bits = int(words.agg(F.max("id")).first()[0] or 1).bit_length()
@@ -250,11 +257,10 @@ def count_phrases(documents: DataFrame, lang: str = "lang", text: str = "text",
     # As many filters as the language's words need: a power of two.
     quotients = langs.select("lang", F.expr(
         f"cast(power(2, ceil(log2(greatest(n / {WORDS_PER_FILTER}, 1)))) as int)").alias("quotients"))
-    filters = blocks.select("block", "lang", "sequence").join(ids, "block").join(quotients, "lang").select(
+    filters = blocks.select("block", "lang", "sequence").join(
+        broadcast_if_bounded(quotients, langs.count()), "lang").join(ids, "block").select(
         "lang", "quotients", "sequence", "ids").mapInArrow(fill_filters(bits, range(1, most_words + 1)), FILTER_SCHEMA)
-    merged = filters.join(quotients, "lang").select(
-        "lang", "size", "quotient", "quotients", "head", "tail", "counts").groupBy(
-        "lang", "size", "quotient").applyInArrow(merge_filters(bits, least), PHRASE_SCHEMA)
+    merged = filters.groupBy("lang", "size", "quotient").applyInArrow(merge_filters(bits, least), PHRASE_SCHEMA)
     single = words.select("lang", F.array("id").alias("words"), "count")
     return merged.unionAll(single).checkpoint(), words.select("lang", "id", "word"), langs
 
