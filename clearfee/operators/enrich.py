@@ -75,7 +75,7 @@ LOOKUP_COLUMNS = ("card_key", "low_key_for_range", "table_key", "m_country_key",
 
 # ---------------------------------------------------------------- lookups
 
-def attach_lookups(tx: DataFrame, family: str, *, resolved_ranges: DataFrame,
+def attach_lookups(tx: DataFrame, family: str, *, range_periods: DataFrame,
                    bucket_bound: int, country: DataFrame, currency: DataFrame,
                    client_bins: DataFrame) -> DataFrame:
     """Attach range attributes and master-data lookups to typed transactions.
@@ -84,8 +84,8 @@ def attach_lookups(tx: DataFrame, family: str, *, resolved_ranges: DataFrame,
     family's typed fields.
     """
     keyed = tx.withColumn("card_key", card_key(col(CARD_COLUMN[family])))
-    ranged = join_account_range(keyed, resolved_ranges.select(
-        "file_processing_date", "low_key_for_range", "table_key",
+    ranged = join_account_range(keyed, range_periods.select(
+        "since", "until", "low_key_for_range", "table_key",
         *[F.col(a).alias(RANGE_PREFIX + a) for a in RANGE_ATTRIBUTES]),
         bucket_bound, attributes=tuple(RANGE_PREFIX + a for a in RANGE_ATTRIBUTES))
     regions = country.select("country_code", "visa_region_code")

@@ -192,8 +192,17 @@ class Landing:
         return MD.load_account_ranges(self.table("account_range"))
 
     @cached_property
+    def range_periods(self) -> DataFrame:
+        """Ranges with the periods in which they apply, stored once per content of the
+        range table and shared by the session's jobs."""
+        ensure_checkpoint_dir(self.spark)
+        session = self.spark.sparkContext.applicationId
+        return self.fact(f"periods of {session}", "account_range",
+                         lambda: RANGES.range_periods(self.account_ranges).checkpoint())
+
+    @property
     def resolved_ranges(self) -> DataFrame:
-        return RANGES.resolve_account_ranges(self.account_ranges, self.dates, self.date_count)
+        return RANGES.ranges_on_dates(self.range_periods, self.dates, self.date_count)
 
     @cached_property
     def date_count(self) -> int:
@@ -202,7 +211,9 @@ class Landing:
 
     @cached_property
     def bucket_bound(self) -> int:
-        return RANGES.bucket_row_bound(self.range_rows, self.date_count)
+        """Rows of the range periods once they are dealt to key buckets."""
+        return self.fact("buckets", "account_range",
+                         lambda: RANGES.bucketed_ranges(self.range_periods).count())
 
     @cached_property
     def rates(self) -> DataFrame:
@@ -228,7 +239,7 @@ class Landing:
         key = f"lookups:{family}"
         if key not in self.__dict__:
             self.__dict__[key] = E.attach_lookups(
-                self.typed(family), family, resolved_ranges=self.resolved_ranges,
+                self.typed(family), family, range_periods=self.range_periods,
                 bucket_bound=self.bucket_bound, country=self.table("country"),
                 currency=self.table("currency"), client_bins=self.client_bins)
         return self.__dict__[key]

@@ -222,8 +222,8 @@ def _card_lookup(land: Landing) -> DataFrame:
         parts.append(tx)
     cards = _union(parts)
     return join_account_range(
-        cards, land.resolved_ranges.select("file_processing_date", "low_key_for_range",
-                                           "table_key", *LOOKUP_ATTRIBUTES),
+        cards, land.range_periods.select("since", "until", "low_key_for_range", "table_key",
+                                         *LOOKUP_ATTRIBUTES),
         land.bucket_bound, attributes=LOOKUP_ATTRIBUTES)
 
 

@@ -4,6 +4,7 @@ hand-built inputs."""
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
@@ -67,20 +68,52 @@ def test_overlapping_ranges_are_dropped_even_after_a_dropped_row(spark):
     assert _resolve(spark, rows) == [(100, 199), (400, 499)]
 
 
-def test_overlap_check_crosses_key_slices(spark, monkeypatch):
-    monkeypatch.setattr(RANGES, "OVERLAP_SLICE", 100)
+def test_overlap_check_crosses_key_buckets(spark, monkeypatch):
+    monkeypatch.setattr(RANGES, "RANGE_BUCKET", 100)
     jan = dt.date(2025, 1, 1)
     rows = [(100, 250, jan), (240, 320, jan), (330, 340, jan)]
     assert _resolve(spark, rows) == [(100, 250), (330, 340)]
 
 
+def test_periods_give_the_ranges_of_every_day(spark):
+    """Random versions of few keys, against the rules applied to one day after the other."""
+    rng, start = random.Random(5), dt.date(2025, 1, 1)
+    rows = []
+    for _ in range(60):
+        low = rng.randrange(100, 140)
+        since = start + dt.timedelta(rng.randrange(20))
+        until = rng.choice([None, since + dt.timedelta(rng.randrange(-1, 15))])
+        rows.append((low, low + rng.randrange(-1, 9), since, until))
+    schema = "low_key_for_range long, table_key long, effective_date date, valid_until date"
+    ranges = spark.createDataFrame(rows, schema).withColumn("delete_indicator", F.lit(" "))
+    days = [start + dt.timedelta(i) for i in range(40)]
+    dates = spark.createDataFrame([(d,) for d in days], "file_processing_date date")
+    found = {(r["file_processing_date"], r["low_key_for_range"], r["table_key"], r["effective_date"])
+             for r in RANGES.resolve_account_ranges(ranges, dates, 40).collect()}
+    expected = set()
+    for day in days:
+        active = [r for r in rows if r[2] <= day and (r[3] is None or r[3] >= day)]
+        by_high = {}
+        for r in sorted(active, key=lambda r: (-r[2].toordinal(), r[0])):
+            by_high.setdefault(r[1], r)
+        by_low = {}
+        for r in sorted(by_high.values(), key=lambda r: r[1]):
+            by_low.setdefault(r[0], r)
+        previous = None
+        for low, high, since, _ in sorted(by_low.values(), key=lambda r: r[1]):
+            if previous is None or low > previous:
+                expected.add((day, low, high, since))
+            previous = high
+    assert found == expected
+
+
 def test_range_join_keeps_every_card_and_matches_across_buckets(spark, monkeypatch):
     monkeypatch.setattr(RANGES, "RANGE_BUCKET", 10)
-    resolved = _ranges(spark, [(100, 199, dt.date(2025, 1, 1))]).withColumn(
-        "file_processing_date", F.lit(D))
+    periods = _ranges(spark, [(100, 199, dt.date(2025, 1, 1))]).withColumns(
+        {"since": F.lit(D), "until": F.lit(D)})
     tx = spark.createDataFrame([(1, 95, D), (2, 100, D), (3, 155, D), (4, 199, D), (5, 200, D),
                                 (6, None, D), (7, 150, None)],
                                "id int, card_key long, file_processing_date date")
-    out = RANGES.join_account_range(tx, resolved, 1, attributes=("country",))
+    out = RANGES.join_account_range(tx, periods, 1, attributes=("country",))
     got = {r["id"]: r["table_key"] for r in out.collect()}
     assert got == {1: None, 2: 199, 3: 199, 4: 199, 5: None, 6: None, 7: None}
