@@ -37,10 +37,14 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
 
     ``checkpoint_dir`` becomes ``spark.checkpoint.dir``, the folder that
     checkpoints and the tables jobs write go to.
+    Spark's debugging aid that records where every column expression was written
+    is off: plans hold tens of thousands of them, and it takes a third of the time to
+    build a plan.
     """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
