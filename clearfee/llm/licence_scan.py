@@ -36,11 +36,14 @@ SPELLINGS = {
 
 # Lines that name a holder: "Copyright", with or without a sign, and a year.
 COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*copyright[^\p{L}\p{N}\n]*(copyright[^\p{L}\p{N}\n]*)?[0-9]{4}.*$"
-# Within a line, the statement ends where a licence or a notice begins.
-COPYRIGHT_STATEMENT = (
-    r"copyright[^\p{L}\p{N}\n]*(?:copyright[^\p{L}\p{N}\n]*)?[0-9]{4}[^\n]{0,300}?"
-    r"(?=\b(?:licensed under|released under|distributed under|permission is hereby|permission to use|"
-    r"redistribution and use|spdx-license|this (?:work|project|program|library|source code form) is)\b)")
+# Within a line, the statement ends where a licence or a notice begins, however many
+# holders it names.  Without one it stays: it is matched as a group and put back, so
+# that no part of a line is searched again for every statement in it.
+LICENCE_START = (r"\b(?:licensed under|released under|distributed under|permission is hereby|permission to use|"
+                 r"redistribution and use|spdx-license|this (?:work|project|program|library|source code form) is)\b")
+STATEMENT = (r"copyright[^\p{L}\p{N}\n]*+(?:copyright[^\p{L}\p{N}\n]*+)?[0-9]{4}"
+             rf"(?:(?!{LICENCE_START})[^\n])*+")
+COPYRIGHT_STATEMENT = rf"{STATEMENT}(?={LICENCE_START})|({STATEMENT})"
 RIGHTS_LINE = r"(?m)^[^\p{L}\p{N}\n]*all rights reserved[^\p{L}\p{N}\n]*$"
 
 # A line without letters and digits, such as an empty one of a comment.
@@ -52,8 +55,9 @@ def canonical(text: Column) -> Column:
     form = F.lower(text)
     for spelling, common in SPELLINGS.items():
         form = F.replace(form, F.lit(spelling), F.lit(common))
-    for statement in (COPYRIGHT_STATEMENT, COPYRIGHT_LINE, RIGHTS_LINE):
-        form = F.regexp_replace(form, statement, "")
+    form = F.regexp_replace(form, COPYRIGHT_STATEMENT, "$1")
+    for line in (COPYRIGHT_LINE, RIGHTS_LINE):
+        form = F.regexp_replace(form, line, "")
     return F.trim(F.regexp_replace(form, r"[^\p{L}\p{N}]+", " "))
 
 

@@ -4,9 +4,9 @@ A page's parser events are cut into lines at block elements.  A line's density
 is its characters per tag; smoothing the densities with a Gaussian lets short
 lines count with their neighbours, and two clusters of the smoothed densities
 (two-means) separate content from the rest.  The content region is the
-innermost element that holds most of the characters of the dense lines.  Where
-``article`` and ``main`` elements hold as much of them, those with dense lines
-give the region its borders.  Everything in the region belongs to the text, short lines too, except for what the page itself marks as
+innermost element that holds most of the characters of the dense lines, with the
+elements beside it that hold dense lines or the headline.  Where ``article`` and
+``main`` elements hold as much of them, those give the region its borders.  Everything in the region belongs to the text, short lines too, except for what the page itself marks as
 something else: menus, headers, footers, sidebars, notices, adverts, forms,
 scripts, styles and reader comments.  Such a mark does not count on an element
 around the article itself.
@@ -40,6 +40,13 @@ ASIDE_WORDS = frozenset(
     "comment comments disqus respond reply replies cookie cookies consent gdpr notice notices "
     "alert popup modal newsletter subscribe subscription signup share sharing social footer "
     "masthead complementary contentinfo search pagination pager toolbar".split())
+# Words that may stand beside them in one name.  A name with any other word, such as
+# ``share-price`` or ``has-sidebar``, says something else.
+LAYOUT_WORDS = frozenset(
+    "area bar block bottom box btn button buttons card cards center column container content cta feed form global "
+    "group header icons inner inline item items js layout left link links list main mobile more news outer page "
+    "panel post posts primary reader readers right row secondary section site slot sticky stories tags text thread "
+    "title top unit user users wrap wrapper articles article".split())
 WORD = re.compile(r"[a-z]+")
 # Elements inside a line; every other tag begins a new one.
 INLINE_TAGS = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd "
@@ -58,6 +65,15 @@ REGION_SHARE = 0.8
 CLUSTER_FACTOR = 3.0
 
 
+def names_aside(names: str) -> bool:
+    """Whether one of the names in a class, id or role marks something beside the article."""
+    for name in names.lower().split():
+        words = WORD.findall(name)
+        if not ASIDE_WORDS.isdisjoint(words) and ASIDE_WORDS.union(LAYOUT_WORDS).issuperset(words):
+            return True
+    return False
+
+
 class Lines(HTMLParser):
     """Collects a page's lines: text, number of tags and enclosing elements."""
 
@@ -66,6 +82,7 @@ class Lines(HTMLParser):
         self.lines: list[tuple[str, int, tuple[int, ...]]] = []
         self.tags = {0: "page"}
         self.asides: set[int] = set()
+        self.linking: set[int] = set()
         self.open: list[tuple[str, int, bool]] = [("page", 0, False)]
         self.pieces: list[str] = []
         self.count = 0
@@ -88,13 +105,14 @@ class Lines(HTMLParser):
             names = [value for name, value in attrs if name in ("class", "id") and value]
             return tag == "article" and any("comment" in WORD.findall(n.lower()) for n in names)
         return tag == "form" or (tag != HEADER_TAG and any(
-            word in ASIDE_WORDS for name, value in attrs if name in ("class", "id", "role") and value
-            for word in WORD.findall(value.lower())))
+            names_aside(value) for name, value in attrs if name in ("class", "id", "role") and value))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE_TAGS:
             self.end_line()
         self.count += 1
+        if tag == "a":
+            self.linking.update(number for _, number, _ in self.open)
         if tag in VOID_TAGS:
             return
         if tag == "p" and self.open[-1][0] == "p":
@@ -176,7 +194,20 @@ def without_asides(lines: list[tuple[str, int, tuple[int, ...]]], tags: dict[int
     return [line for line, marks in zip(lines, around) if wrappers.issuperset(marks)]
 
 
-def choose_region(lines: list[tuple[str, int, tuple[int, ...]]], tags: dict[int, str]) -> list[str]:
+def beside(core: int, inside: dict[int, int], lines: list[tuple[str, int, tuple[int, ...]]],
+           tags: dict[int, str]) -> set[int]:
+    """Elements next to the core, or next to one around it, that hold dense lines or a headline."""
+    around = next(path[:path.index(core) + 1] for _, _, path in lines if core in path)
+    found = set()
+    for _, _, path in lines:
+        split = next((i for i, (a, b) in enumerate(zip(path, around)) if a != b), None)
+        if split is not None and (path[split] in inside or "h1" in (tags[n] for n in path[split:])):
+            found.add(path[split])
+    return found
+
+
+def choose_region(lines: list[tuple[str, int, tuple[int, ...]]], tags: dict[int, str],
+                  linking: set[int]) -> list[str]:
     """The texts of the lines in the content region."""
     inside: dict[int, int] = {}
     total = 0
@@ -189,12 +220,13 @@ def choose_region(lines: list[tuple[str, int, tuple[int, ...]]], tags: dict[int,
                if chars >= REGION_SHARE * total and tags[n] in HOLDER_TAGS)
     # Nested ones belong to the outermost, and a page can hold several.
     outermost = {next((n for n in path if tags[n] in ARTICLE_TAGS), None) for _, _, path in lines}
-    articles = {n for n in outermost if n in inside}
-    marked = sum(inside[n] for n in articles) >= REGION_SHARE * total
+    articles = outermost - {None}
+    marked = sum(inside.get(n, 0) for n in articles) >= REGION_SHARE * total
     region = articles if marked else {core}
-    # An article without a dense line is a card that leads to another page.
+    region |= beside(next(n for n in articles if n in inside) if marked else core, inside, lines, tags)
+    # An article with a link and without a dense line is a card that leads to another page.
     return [text for text, _, path in lines if region.intersection(path)
-            and all(n in inside or tags[n] != "article" for n in path)]
+            and all(n in inside or n not in linking or tags[n] != "article" for n in path)]
 
 
 def extract(html: str) -> str:
@@ -204,7 +236,7 @@ def extract(html: str) -> str:
     parser.close()
     parser.end_line()
     lines = parser.lines and without_asides(parser.lines, parser.tags, parser.asides)
-    return " ".join(choose_region(lines, parser.tags)) if lines else ""
+    return " ".join(choose_region(lines, parser.tags, parser.linking)) if lines else ""
 
 
 def extract_main_text(pages: DataFrame, html: str = "html",

@@ -15,7 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clearfee.llm import benchmark_overlap, dataset_manifest, phrase_mining
+from clearfee.llm import benchmark_overlap, dataset_manifest, licence_scan, main_text, phrase_mining
 
 # Columns named like results and helpers must not disturb the operators.
 SCHEMA = ("doc_id long, source string, lang string, n_chars long, text string, "
@@ -229,3 +229,40 @@ def test_filters_lose_nothing(bits):
         merged = phrase_mining.merge_filters(bits, 2)(pa.Table.from_batches(parts))
         found.update({tuple(r["words"]): r["count"] for r in merged.to_pylist()})
     assert found == Counter({p: n for p, n in expected.items() if n >= 2})
+
+
+# ---------------------------------------------------------------- pages and licences
+
+LONG, SHORT = "This sentence tells the story at some length. " * 12, "One more short remark of the story."
+
+
+@pytest.mark.parametrize("page, expected", [
+    (f"<div><p>{LONG}</p><p>{LONG}</p></div><div><p>{LONG[:230]}</p></div>", f"{LONG} {LONG} {LONG[:230]}"),
+    (f"<article><p>{LONG}</p></article><article><p>{SHORT}</p></article>", f"{LONG} {SHORT}"),
+    (f"<article><p>{LONG}</p><div class='share-price'>{SHORT}</div><p class='related-work'>{SHORT}</p></article>",
+     f"{LONG} {SHORT} {SHORT}"),
+    (f"<div><h1>Headline</h1><div class='text'><p>{LONG}</p><p>{LONG}</p></div></div>", f"Headline {LONG} {LONG}"),
+    (f"<article><p>{LONG}</p><div class='share-buttons'>{SHORT}</div></article><ul class='menu'><li>Home</ul>"
+     f"<div class='comment-list'><p>{LONG}</p></div>", LONG),
+])
+def test_whole_article_is_kept(page, expected):
+    found = main_text.extract(f"<html><body><nav><a href='/'>Home</a></nav>{page}<footer>Legal</footer></body></html>")
+    assert found == " ".join(expected.split())
+
+
+def test_main_text_of_odd_pages(spark, area):
+    pages = [(1, "a", None, 1), (2, None, "", 1), (3, "c", f"<p>{LONG}</p>", 1), (3, "c", f"<p>{LONG}</p>", 1)]
+    rows = spark.createDataFrame(pages, "page_id long, url string, html string, text int")
+    found = main_text.page_main_text(spark, area(pages=rows)).collect()
+    text = LONG.strip()
+    assert by_text(found) == by_text([(1, "a", "", 0), (2, None, "", 0), *[(3, "c", text, len(text))] * 2])
+    assert main_text.extract_main_text(rows.limit(0)).count() == 0
+
+
+def test_licence_after_many_copyright_holders(spark):
+    holders = ", ".join(f"2{i:03} Nobody Number {i}" for i in range(200))
+    texts = [f"Copyright {holders}. Licensed under the MIT License.", f"Copyright {holders}, and no licence follows.",
+             "copyright 2020 " * 40_000]
+    rows = documents(spark, texts).withColumn("doc_id", F.col("n_chars"))
+    found = licence_scan.scan_licences(rows, licence_scan.known_digests(spark)).collect()
+    assert {r["doc_id"]: r["licences"] for r in found} == {0: ["MIT"], 1: [], 2: []}
