@@ -215,6 +215,46 @@ def shadowed_fee_rules(rules: DataFrame, dates: DataFrame, date_bound: int) -> D
         F.min("lower_rule_id").alias("shadowed_by"))
 
 
+# Columns that say which version of a rule a row is, not what the rule does.
+VERSION_COLUMNS = ("region_country_code", "rule_id", "guide_date", "valid_from", "valid_until")
+
+
+def rule_sheet_changes(rules: DataFrame, before: Column, after: Column) -> DataFrame:
+    """What changes in the rules in force between two dates: region_country_code,
+    rule_id, change (``added``, ``ended`` or ``changed``), column_name, old_value, new_value.
+
+    A rule in force on both dates has one row per column that differs.  Criteria are
+    compared as pricing reads them, so their case and spaces don't matter; other
+    columns as text.  Of several rows of a rule on one date, each column takes its
+    largest text.  Rows without a rule id are left out.
+    """
+    def in_force(date: Column) -> Column:
+        return (F.col("valid_from") <= date) & (F.col("valid_until").isNull() | (F.col("valid_until") >= date))
+
+    compared = [c for c in rules.columns if c not in VERSION_COLUMNS]
+    text = {c: F.coalesce(C.normalize_cell(F.col(c).cast("string")) if c in EVALUATED_CRITERIA
+                          else F.col(c).cast("string"), F.lit("")) for c in compared}
+    both = rules.where(F.col("rule_id").isNotNull()).select(
+        "region_country_code", "rule_id", in_force(before).alias("old"), in_force(after).alias("new"),
+        F.array(*text.values()).alias("cells"))
+    # Column by column, since the largest texts may come from different rows.
+    sides = both.groupBy("region_country_code", "rule_id").agg(
+        F.bool_or("old").alias("old"), F.bool_or("new").alias("new"),
+        *[F.array(*[F.max(F.when(F.col(side), F.get("cells", F.lit(i)))) for i in range(len(compared))])
+          .alias(f"{side}_cells") for side in ("old", "new")])
+    names = F.array(*[F.lit(c) for c in compared])
+    changed = F.filter(F.arrays_zip(names.alias("column_name"), F.col("old_cells").alias("old_value"),
+                                    F.col("new_cells").alias("new_value")),
+                       lambda c: c["old_value"] != c["new_value"])
+    whole = F.array(F.struct(F.lit("").alias("column_name"), F.lit("").alias("old_value"),
+                             F.lit("").alias("new_value")))
+    old, new = F.coalesce("old", F.lit(False)), F.coalesce("new", F.lit(False))
+    return sides.where(old | new).select(
+        "region_country_code", "rule_id",
+        F.when(~old, "added").when(~new, "ended").otherwise("changed").alias("change"),
+        F.inline(F.when(old & new, changed).otherwise(whole)))
+
+
 # ---------------------------------------------------------------- rule sets
 
 def _rule_key(df: DataFrame) -> Column:

@@ -27,6 +27,9 @@ GRID_AMOUNT_DECIMAL = "decimal(18,4)"
 
 UNMATCHED_RULE_ID = -1
 
+# Dates whose rules are compared by default: before and after a year's releases.
+SHEET_DATES = (_dt.date(2025, 3, 31), _dt.date(2026, 4, 1))
+
 # Rules that a change is compared with by default: those after the spring release.
 CHANGED_RULES_DATE = _dt.date(2026, 4, 1)
 
@@ -73,6 +76,12 @@ def shadowed_fee_rules(spark: SparkSession, root: str) -> DataFrame:
     return RULES.shadowed_fee_rules(land.table("fee_rule"), land.dates, land.control_rows)
 
 
+def rule_sheet_changes(spark: SparkSession, root: str, before: _dt.date = SHEET_DATES[0],
+                       after: _dt.date = SHEET_DATES[1]) -> DataFrame:
+    """Rules added, rules ended and every changed cell between two dates."""
+    return RULES.rule_sheet_changes(Landing(spark, root).table("fee_rule"), F.lit(before), F.lit(after))
+
+
 def rebuild_rule_index(spark: SparkSession, root: str) -> DataFrame:
     """Criteria of the rule codes a batch uses, bound to each family's
     transaction columns: family, region_country_code, rule_id, valid_from,

@@ -722,8 +722,8 @@ SETTLEMENT_ROLLUP_CLOSURE_SQL = f"""WITH RECURSIVE {RECORDS_CTE},
 layout AS (SELECT DISTINCT type_record, tcsn, column_name, position, length FROM field_layout),
 pairs AS (
   SELECT DISTINCT r.file_id, CAST(r.vss_type AS BIGINT) AS t,
-    trim(substr(r.seg_0, fr.position, fr.length), {WS}) AS rid,
-    trim(substr(r.seg_0, fp.position, fp.length), {WS}) AS pid
+    coalesce(nullif(trim(substr(r.seg_0, fr.position, fr.length), {WS}), ''), ' ') AS rid,
+    coalesce(nullif(trim(substr(r.seg_0, fp.position, fp.length), {WS}), ''), ' ') AS pid
   FROM vss_records r
   JOIN layout fr ON fr.type_record = 'vss_' || r.vss_type
     AND fr.column_name LIKE 'reporting_for_sre_identifier%'
