@@ -108,8 +108,14 @@ RULE_COLUMNS = ("region_country_code", "rule_id", "valid_from", "valid_until",
                 "fee_descriptor", "fee_currency", *FEE_TERMS)
 
 
+# Transactions described by the criteria themselves, one column per criterion.
+DESCRIBED = "described"
+
+
 def bindings(family: str) -> list[tuple[str, str]]:
     """(criterion, transaction column) pairs evaluated for a family."""
+    if family == DESCRIBED:
+        return [(c, c) for c in EVALUATED_CRITERIA]
     idx = {"draft": 1, "sms": 2}[family]
     return [(b[0], b[idx]) for b in BINDINGS if b[idx] is not None]
 
@@ -371,12 +377,16 @@ CRITERION_TEST_SQL = (
 )
 
 
+def in_force_sql(date: str) -> str:
+    """Whether rule ``r`` is in force on ``date``."""
+    return (f"r.valid_from IS NOT NULL AND r.valid_from <= {date} "
+            f"AND (r.valid_until IS NULL OR r.valid_until >= {date})")
+
+
 def first_match_sql(date: str) -> str:
     """Position (1-based) of the first rule in force on ``date`` whose
     criteria all hold, 0 when none does; later rules are skipped once one matched."""
-    return ("aggregate(rules, 0, (acc, r) -> CASE WHEN acc > 0 THEN acc "
-            f"WHEN r.valid_from IS NOT NULL AND r.valid_from <= {date} "
-            f"AND (r.valid_until IS NULL OR r.valid_until >= {date}) "
+    return (f"aggregate(rules, 0, (acc, r) -> CASE WHEN acc > 0 THEN acc WHEN {in_force_sql(date)} "
             f"AND forall(r.crits, c -> {CRITERION_TEST_SQL}) THEN r.ord ELSE 0 END)")
 
 

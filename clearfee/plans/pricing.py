@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clearfee.operators import fees as FEES
+from clearfee.operators import quotes as QUOTES
 from clearfee.operators import rules as RULES
 from clearfee.plans.context import Landing
 from clearfee.sources.masterdata import RATE_BRAND
@@ -154,6 +155,17 @@ def rule_fee_grid(spark: SparkSession, root: str, date: _dt.date = GRID_DATE,
     )
 
 
+def quote_fees(spark: SparkSession, root: str, requests: DataFrame, date: _dt.date) -> DataFrame:
+    """What planned transactions would cost on ``date``, before any file has landed.
+
+    ``requests`` describes each of them by criteria of the rule sheet (see
+    ``clearfee.operators.quotes``); each comes back with its ``rule_id`` and ``fee_amount``.
+    """
+    land = Landing(spark, root)
+    return QUOTES.quote_fees(requests, land.table("fee_rule"), land.rule_rows, land.rate_maps,
+                             land.rate_rows, F.lit(date))
+
+
 # ---------------------------------------------------------------- priced families
 
 def price_draft_files(spark: SparkSession, root: str) -> DataFrame:

@@ -637,6 +637,26 @@ SELECT c.*, coalesce(l.client_id, h.client_id) AS client_id,
 FROM counts c LEFT JOIN landed l USING (file_id) LEFT JOIN held h USING (file_id)
 """
 
+# Without the storing time of restored records, which is the time of the repair.
+RECORDS_AFTER_REPAIR = f"""WITH {RECORDS_CTE},
+expected AS (
+  SELECT file_id, 'draft' AS type_record, record FROM draft_records
+  UNION ALL SELECT file_id, 'sms', record FROM sms_records
+  UNION ALL SELECT file_id, 'vss_' || vss_type, record FROM vss_records
+),
+held AS (
+  SELECT * FROM stored_record QUALIFY row_number() OVER (
+    PARTITION BY file_id, type_record, record ORDER BY stored_at DESC, client_id) = 1
+),
+landed AS (SELECT file_id, min(client_id) AS client_id FROM landing_line GROUP BY file_id)
+SELECT file_id, type_record, record, coalesce(h.client_id, l.client_id) AS client_id,
+  h.stored_at AS kept_stored_at, h.record IS NULL AS restored
+FROM expected e LEFT JOIN held h USING (file_id, type_record, record) JOIN landed l USING (file_id)
+UNION ALL
+SELECT file_id, type_record, record, client_id, stored_at, false
+FROM stored_record WHERE file_id NOT IN (SELECT file_id FROM expected)
+"""
+
 # ---------------------------------------------------------------- account ranges
 
 RESOLVE_ACCOUNT_RANGES_SQL = f"""WITH {RANGES_CTE}
