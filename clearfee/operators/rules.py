@@ -395,7 +395,8 @@ RULES_OF_FILE_DATE = {"matched_rule": "file_processing_date"}
 
 
 def assign_fee_rule(tx: DataFrame, sets: DataFrame, family: str, rule_bound: int,
-                    ignore_case: bool = False, dates: dict[str, str] | None = None) -> DataFrame:
+                    ignore_case: bool = False, dates: dict[str, str] | None = None,
+                    keep_rules: bool = False) -> DataFrame:
     """Add ``matched_rule``: the first rule of the transaction's code whose
     validity and criteria hold, or null.  ``dates`` (result column to date)
     matches the rules of several dates in one pass over the transactions.
@@ -406,6 +407,7 @@ def assign_fee_rule(tx: DataFrame, sets: DataFrame, family: str, rule_bound: int
     sets are joined by code (broadcast when their proven size allows), so
     transactions are not shuffled and no (transaction, rule) pairs are
     produced: each row walks its own code's rules in priority order.
+    ``keep_rules`` keeps those ``rules`` and the tested values (``vals``).
     """
     prepared = tx.withColumn("vals", value_array(tx, family, ignore_case))
     side = broadcast_if_bounded(
@@ -416,4 +418,4 @@ def assign_fee_rule(tx: DataFrame, sets: DataFrame, family: str, rule_bound: int
         f"{name}_ord": F.expr(first_match_sql(date)) for name, date in dates.items()
     }).withColumns({
         name: F.expr(f"CASE WHEN {name}_ord > 0 THEN rules[{name}_ord - 1] END") for name in dates
-    }).drop("set_code", "rules", "vals", *[f"{name}_ord" for name in dates])
+    }).drop("set_code", *([] if keep_rules else ["rules", "vals"]), *[f"{name}_ord" for name in dates])

@@ -253,9 +253,14 @@ class Landing:
 
     def matched(self, family: str, dates: dict[str, str] | None = None) -> DataFrame:
         """Calculated records with the day's rates and their first matching rule."""
-        with_rates = FEES.attach_rates(self.calculated(family), self.rate_maps, self.rate_rows)
+        return self.match(self.calculated(family), family, dates)
+
+    def match(self, calculated: DataFrame, family: str, dates: dict[str, str] | None = None,
+              keep_rules: bool = False) -> DataFrame:
+        """Add the day's rates and the first matching rule to calculated records."""
+        with_rates = FEES.attach_rates(calculated, self.rate_maps, self.rate_rows)
         return RULES.assign_fee_rule(with_rates, self.rule_sets(family), family, self.rule_rows,
-                                     self.ignore_case, dates)
+                                     self.ignore_case, dates, keep_rules)
 
     def priced(self, family: str) -> DataFrame:
         """Typed, calculated and fee columns of every record of a family."""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clearfee.operators import fees as FEES
+from clearfee.operators import missed_programs as MISSED
 from clearfee.operators import quotes as QUOTES
 from clearfee.operators import rules as RULES
 from clearfee.plans.context import Landing
@@ -274,6 +275,33 @@ def rule_change_impact(spark: SparkSession, root: str, date: _dt.date = CHANGED_
     ).withColumn("fee_change", F.col("fee_after") - F.col("fee_before"))
 
 
+def missed_fee_programs(spark: SparkSession, root: str) -> DataFrame:
+    """What transactions priced by their code's default rule missed.
+
+    One row per such transaction: the rule and fee it took, the nearest cheaper rule
+    (``missed_rule_id``, ``missed_fee_descriptor``), the criteria it failed there, that
+    rule's fee and the ``extra_cost`` of missing it, all in the source currency.  The
+    columns on the missed rule are null where no other rule would have been cheaper.
+    """
+    land = Landing(spark, root)
+    version = ["region_country_code", "rule_id", "valid_from"]
+    defaults = broadcast_if_bounded(
+        land.table("fee_rule").where("program_default = 'Y'").select(*version).distinct(), land.rule_rows)
+    parts = []
+    for family in FAMILIES:
+        matched = land.match(land.calculated(family), family, keep_rules=True)
+        fallen = matched.select("*", *[F.col("matched_rule")[c].alias(c) for c in version]).join(
+            defaults, version, "left_semi")
+        missed = F.col("missed")
+        parts.append(MISSED.nearest_missed_rule(fallen, family).select(
+            F.lit(family).alias("family"), *RECORD_KEY, "file_processing_date", "region_country_code", "rule_id",
+            F.col("source_currency_code_alphabetic").alias("source_currency"), "source_amount", "fee_amount",
+            missed["rule_id"].alias("missed_rule_id"), missed["fee_descriptor"].alias("missed_fee_descriptor"),
+            missed["failed_criteria"].alias("failed_criteria"), missed["fee_amount"].alias("missed_fee_amount"),
+            (F.col("fee_amount") - missed["fee_amount"]).cast(FEES.FEE_DECIMAL).alias("extra_cost")))
+    return _union(parts)
+
+
 def unpriced_transactions(spark: SparkSession, root: str) -> DataFrame:
     """Transactions no rule matched, with the rule code they were priced by."""
     land = Landing(spark, root)
