@@ -39,12 +39,16 @@ SMS_REVERSAL_TYPES = ("0400", "0420")
 SMS_EXCLUDED_CONDITIONS = ("13", "51")
 SMS_SPECIAL_MCCS = (4815, 6010, 6011)
 
-# Approved single messages: (processing-code prefix, business type) for the
-# general merchant case, then the manual-cash and ATM cases.
-SMS_GENERAL_TYPES = (("00", 1), ("10", 30), ("11", 3), ("19", 115), ("20", 19),
-                     ("26", 25), ("29", 200), ("50", 27))
-SMS_MANUAL_CASH_TYPES = (("01", 21),)
-SMS_ATM_TYPES = (("01", 22), ("30", 247), ("40", 250))
+# Business types of approved single messages: processing-code prefix, merchant
+# group, point-of-service condition and type.
+SMS_APPROVED_TYPES = (
+    ("00", "general", "usual", 1), ("01", "manual cash", "usual", 21), ("01", "ATM", "usual", 22),
+    ("10", "general", "usual", 30), ("11", "general", "usual", 3), ("19", "general", "usual", 115),
+    ("20", "general", "usual", 19), ("22", "general", "13", 20), ("26", "general", "usual", 25),
+    ("29", "general", "usual", 200), ("30", "ATM", "usual", 247), ("40", "ATM", "usual", 250),
+    ("50", "general", "usual", 27),
+)
+SMS_DECLINED_TYPE, SMS_DECLINED_ATM_TYPE = 236, 249
 
 # Authorisation codes that are placeholders: last five characters.
 PLACEHOLDER_AUTH_TAILS = (" ", "0000", "00000", "0000n", "0000p", "0000y")
@@ -217,28 +221,21 @@ def draft_transaction_type(specific_first: bool = False) -> Column:
 
 def sms_transaction_type() -> Column:
     """Business type of a single message (null for non-financial messages)."""
-    rmt, rc = F.col("request_message_type"), F.col("response_code")
-    pc = F.substring(F.col("processing_code"), 1, 2)
-    pos, mcc = F.col("pos_condition_code"), F.col("merchant's_type")
-    financial = F.coalesce(rmt.isin(*SMS_FINANCIAL_TYPES), F.lit(False))
-    approved = financial & F.coalesce(rc == "00", F.lit(False))
-    declined = financial & F.coalesce(rc != "00", F.lit(False))
-    normal_pos = ~F.coalesce(pos.isin(*SMS_EXCLUDED_CONDITIONS), F.lit(False))
-    general_mcc = ~F.coalesce(mcc.isin(*SMS_SPECIAL_MCCS), F.lit(False))
-    is_6010 = F.coalesce(mcc == 6010, F.lit(False))
-    is_6011 = F.coalesce(mcc == 6011, F.lit(False))
-    rule = F.when(F.lit(False), F.lit(None))
-    for prefix, value in SMS_GENERAL_TYPES[:1]:
-        rule = rule.when(approved & (pc == prefix) & normal_pos & general_mcc, value)
-    rule = rule.when(approved & (pc == "01") & normal_pos & is_6010, 21)
-    rule = rule.when(approved & (pc == "01") & normal_pos & is_6011, 22)
-    for prefix, value in SMS_GENERAL_TYPES[1:]:
-        rule = rule.when(approved & (pc == prefix) & normal_pos & general_mcc, value)
-    rule = rule.when(approved & (pc == "22") & F.coalesce(pos == "13", F.lit(False)) & general_mcc, 20)
-    rule = rule.when(approved & (pc == "30") & normal_pos & is_6011, 247)
-    rule = rule.when(approved & (pc == "40") & normal_pos & is_6011, 250)
-    rule = rule.when(declined & is_6011, 249).when(declined, 236)
-    return rule.cast("int")
+    def holds(condition: Column) -> Column:
+        return F.coalesce(condition, F.lit(False))
+
+    merchant, condition = F.col("merchant's_type"), F.col("pos_condition_code")
+    merchants = {"general": ~holds(merchant.isin(*SMS_SPECIAL_MCCS)),
+                 "manual cash": merchant == 6010, "ATM": merchant == 6011}
+    conditions = {"usual": ~holds(condition.isin(*SMS_EXCLUDED_CONDITIONS)), "13": condition == "13"}
+    prefix = F.substring(F.col("processing_code"), 1, 2)
+    approved = F.coalesce(*[
+        F.when((prefix == code) & merchants[group] & conditions[at], business_type)
+        for code, group, at, business_type in SMS_APPROVED_TYPES])
+    declined = F.when(merchants["ATM"], SMS_DECLINED_ATM_TYPE).otherwise(SMS_DECLINED_TYPE)
+    response = F.col("response_code")
+    return F.when(F.col("request_message_type").isin(*SMS_FINANCIAL_TYPES),
+                  F.when(response == "00", approved).when(response != "00", declined)).cast("int")
 
 
 def reversal_indicator(family: str) -> Column:
