@@ -12,21 +12,22 @@ from __future__ import annotations
 import argparse
 import sys
 
-from clearfee.plans import ingest, lake, landing_run, master, pricing, settlement, transactions
+from clearfee.plans import ingest, lake, landing_run, master, pricing, repair, settlement, transactions
 from clearfee.streaming import ingest as streaming
 
-MODULES = (ingest, transactions, settlement, pricing, master, lake, landing_run, streaming)
+MODULES = (ingest, transactions, settlement, pricing, master, lake, landing_run, repair, streaming)
 
 
 def jobs() -> dict:
-    """Every public job function taking (spark, landing_root)."""
+    """Every public job function that needs no more than (spark, landing_root)."""
     found = {}
     for module in MODULES:
         for name, fn in vars(module).items():
             code = getattr(fn, "__code__", None)
             if (callable(fn) and not name.startswith("_") and code is not None
                     and fn.__module__ == module.__name__
-                    and code.co_varnames[:2] == ("spark", "root")):
+                    and code.co_varnames[:2] == ("spark", "root")
+                    and code.co_argcount - len(fn.__defaults__ or ()) == 2):
                 found[name] = fn
     return found
 

@@ -1,8 +1,10 @@
 """Master-data jobs: loads of the range, rate, rule and type tables, their
 checks, the client BIN table, the key audit and snapshot edits.
 
-Each job returns the table it would write; the ``sources.masterdata`` write
-functions persist it with the mode the table needs.
+The range load and the edits write a new snapshot of their table and return it.  Rates,
+rules and types are returned as they would be stored; ``append_exchange_rates``,
+``replace_fee_rules`` and ``replace_transaction_types`` of ``sources.masterdata`` store
+them, the last two only after their checks.
 """
 
 from __future__ import annotations
@@ -10,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clearfee.plans.context import Landing
+from clearfee.session import shared_folder
 from clearfee.sources import masterdata as MD
+from clearfee.sources import snapshots
 
 # Master tables the snapshot edits may change.
 EDITABLE_TABLES = ("client", "country", "currency", "account_range", "fee_rule", "fx_rate",
@@ -24,14 +28,27 @@ RETRY_UPDATE = ("file_control", {"control_status": "REGISTERED", "process_finish
 PURGE_DELETE = ("account_range", {"delete_indicator": "D"})
 
 
-def load_account_ranges(spark: SparkSession, root: str) -> DataFrame:
-    """The range extract with null tokens as nulls and typed dates."""
-    return MD.load_account_ranges(Landing(spark, root).table("account_range"))
+def new_snapshot(rows: DataFrame, table: str, target: str | None) -> DataFrame:
+    """Store ``rows`` as the current snapshot of a master table and read them back.
+
+    ``target`` is the snapshot table's folder, by default ``master/<table>`` in the
+    session's shared folder.  Earlier snapshots stay readable.
+    """
+    spark = rows.sparkSession
+    path = target or shared_folder(spark, f"master/{table}")
+    stored = f"{path.rstrip('/')}/{snapshots.SNAPSHOT_COLUMN}={snapshots.write_snapshot(rows, path)}"
+    return spark.read.schema(rows.schema).parquet(stored)
+
+
+def load_account_ranges(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Replace the range table by the extract with null tokens as nulls and typed dates."""
+    ranges = MD.load_account_ranges(Landing(spark, root).table("account_range"))
+    return new_snapshot(ranges, "account_range", target)
 
 
 def range_version_history(spark: SparkSession, root: str) -> DataFrame:
     """Versions, deletions, low keys, effective span and open ends per key."""
-    return MD.range_version_history(load_account_ranges(spark, root))
+    return MD.range_version_history(Landing(spark, root).account_ranges)
 
 
 def load_exchange_rates(spark: SparkSession, root: str) -> DataFrame:
@@ -73,21 +90,20 @@ def master_key_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def update_master_rows(spark: SparkSession, root: str,
-                       edit: tuple[str, dict, dict] = RETRY_UPDATE) -> DataFrame:
+                       edit: tuple[str, dict, dict] = RETRY_UPDATE, target: str | None = None) -> DataFrame:
     """New snapshot of a master table with constants set on matching rows
     (by default: failed file registrations set back to ``REGISTERED``)."""
     table, values, where = edit
     if table not in EDITABLE_TABLES:
         raise ValueError(f"{table} is not an editable master table")
-    return MD.update_rows(Landing(spark, root).table(table), values, where)
+    return new_snapshot(MD.update_rows(Landing(spark, root).table(table), values, where), table, target)
 
 
 def delete_master_rows(spark: SparkSession, root: str,
-                       edit: tuple[str, dict] = PURGE_DELETE) -> DataFrame:
+                       edit: tuple[str, dict] = PURGE_DELETE, target: str | None = None) -> DataFrame:
     """New snapshot of a master table without the matching rows (by default:
     account ranges flagged deleted)."""
     table, where = edit
     if table not in EDITABLE_TABLES:
         raise ValueError(f"{table} is not an editable master table")
-    return MD.delete_rows(Landing(spark, root).table(table), where)
-
+    return new_snapshot(MD.delete_rows(Landing(spark, root).table(table), where), table, target)
