@@ -298,12 +298,16 @@ def listed(spans: Column) -> Column:
         ":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
 
+def count_of(kind: int, spans: Column) -> Column:
+    """How many spans are of a kind."""
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     """Personal data in every document of a corpus folder."""
     documents = read_table(spark, root, "documents").select("doc_id", "text")
     strict, spans = find_personal_data(documents)
     found = documents.select("doc_id", strict.alias("strict"), spans.alias("every"))
-    counts = [F.size(F.filter("strict", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-              for k, kind in enumerate(KINDS)]
+    counts = [count_of(k, F.col("strict")).alias(f"n_{kind}") for k, kind in enumerate(KINDS)]
     return found.select("doc_id", *counts, F.sha2(listed(F.col("strict")), 256).alias("base_sha256"),
                         listed(F.col("every")).alias("spans"))

@@ -184,6 +184,15 @@ def test_personal_data_is_found_and_redacted(spark):
     assert got[0].clean is None
 
 
+def test_spans_are_counted_by_kind(spark, scratch):
+    # Made-up values of every kind, in different numbers.
+    text = ("a@b.c, 1.2.3.4, 5.6.7.8, 4111 1111 1111 1111, 4111-1111-1111-1111, 4111111111111111, "
+            "+1 (234) 555-7777, +1 (234) 555-7778, +1 (234) 555-7779, +1 (234) 555-7770")
+    rows(spark, [text, None]).write.parquet(f"{scratch}/documents.parquet")
+    got = collected(personal_data.personal_data_spans(spark, scratch))
+    assert [(r.n_email, r.n_ip, r.n_card, r.n_phone) for r in (got[0], got[1])] == [(1, 2, 3, 4), (0, 0, 0, 0)]
+
+
 def test_trees_are_fitted_to_confirmed_proposals(spark):
     rng = random.Random(5)
     texts = [f"phone +1 (234) 555-{rng.randint(1000, 9999)} or order {rng.randint(10**7, 10**8)}" for _ in range(300)]
