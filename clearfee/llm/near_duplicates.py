@@ -41,8 +41,9 @@ from clearfee.llm.components import connected_components
 from clearfee.session import ensure_checkpoint_dir
 from clearfee.sources.tables import read_table
 
-# Distinct words whose hashes a worker remembers, which bounds its memory.
-MOST_REMEMBERED = 1_000_000
+# Distinct words whose hashes a worker remembers.  They take up to 200 bytes each,
+# and workers keep them for later jobs; more do not make it faster.
+MOST_REMEMBERED = 100_000
 
 COORDINATES = 32
 MISS_CHANCE = 1e-5

@@ -10,6 +10,7 @@ import os
 import random
 import re
 import tempfile
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -168,6 +169,16 @@ STRICT = (
 )
 
 
+def test_remembered_word_hashes_stay_small():
+    tracemalloc.start()
+    hashes = near_duplicates.WordHashes()
+    for number in range(300_000):
+        assert hashes[b"%d" % number] == near_duplicates.xxhash.xxh3_64_intdigest(b"%d" % number)
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert most < 25_000_000
+
+
 def test_personal_data_is_found_and_redacted(spark):
     texts = [*TEXTS, "a@b.c_x@d.e @x.y a..b@c-d.e.f.@g", "1.2.3.4.5.6.7.8 300.1.1.1 1.1.1.0255",
              "🙂 4111 1111 1111 1111 5, 4111-1111-1111-1112", "+1 (234) 555-7777. +49-30-12345678901234567",
