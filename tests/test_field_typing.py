@@ -23,6 +23,11 @@ def test_clean_string_strips_and_keeps_one_space_for_blank(spark):
         ["AB", " ", "A"]
 
 
+def test_strip_removes_spaces_mixed_with_other_white_space(spark):
+    assert _apply(spark, [" \t A B \xa0 ", "  \t ", "", None], lambda c, fd: T.strip(c)) == \
+        ["A B", "", "", None]
+
+
 def test_clean_integer(spark):
     assert _apply(spark, ["0012", "12X", "   ", " -7 "], lambda c, fd: T.clean_integer(c)) == \
         [12, None, None, -7]
