@@ -199,3 +199,27 @@ def test_fee_terms_can_convert_at_the_fee_to_source_rate(spark):
     out = FEES.price(matched, fee_fx=FEES.FEE_FX_FEE_TO_SOURCE).collect()[0]
     assert out["interchange_fee_amount"] == Decimal("1.58")
     assert "fee_rates" not in out.asDict()
+
+
+def test_shared_criteria_agree_with_a_walk_through_each_rule(spark):
+    rules = [rule(1, merchant_category_code="5000-5100,NOT:5050"), rule(2, nnss_indicator="SPACE,O'N\\"),
+             rule(3, timeliness="!=2"), rule(4, timeliness="BETWEEN3AND5", pos_entry_mode="NOT:01"),
+             rule(5, transaction_amount="EUR,>=50"), rule(6, transaction_amount="100"),
+             rule(7, transaction_code="05"), rule(8)]
+    txs = [tx(1, mcc=5050), tx(2, mcc=5051), tx(3, nnss=" "), tx(4, nnss="O'N\\"), tx(5, timeliness=None),
+           tx(6, code="06"), tx(7, ccy="EUR"), tx(8, rates={"EUR": Decimal("0.4")}), tx(9, jurisdiction="XX"),
+           tx(10, mcc=None), tx(11, timeliness=4, pos="02", code="06")]
+    sets = RULES.rule_sets(spark.createDataFrame(rules, RULE_SCHEMA), "draft")
+    df = spark.createDataFrame(txs, TX_SCHEMA)
+    shared = RULES.assign_fee_rule(df, sets, "draft", 10)
+    walked = RULES.assign_fee_rule(df, sets, "draft", 10, keep_rules=True)
+    found, expected = ({r["id"]: r["rule_id"] for r in rows.select("id", "matched_rule.rule_id").collect()}
+                       for rows in (shared, walked))
+    assert found == expected
+    assert found[2] == 1 and found[3] == found[4] == 2 and found[5] == 3 and found[7] == 5 and found[9] is None
+    # Rows would otherwise be as long as the criteria of all rules of their code.
+    assert "crits" not in shared.schema["matched_rule"].dataType.names
+
+
+def test_rules_without_criteria_match_everything(spark):
+    assert assign(spark, [rule(1)], [tx(1)])[1]["interchange_rule_id"] == 1
